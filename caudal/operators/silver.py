@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caudal.feeds import DIMENSIONS, GAS, GRAIN, OIL, UNIFIED_COLUMNS, UNIFIED_MEASURES, Feed
+from caudal.feeds import DIMENSIONS, GRAIN, UNIFIED_COLUMNS, UNIFIED_MEASURES, Feed
 from caudal.functions import normalize_name
 
 
@@ -35,18 +35,12 @@ def unify_feeds(oil: DataFrame, gas: DataFrame, keys: list[str] = GRAIN) -> Data
     """Full outer merge of oil and gas silver on `keys` with plain equality.
 
     Equal keys pair every oil row with every gas row; a NULL key never
-    matches. The merge is planned as `oil LEFT JOIN gas` plus
-    `gas LEFT ANTI JOIN oil`: both sides are shuffled once by the keys (the
-    exchange is reused), and unlike a full outer join both joins let
-    adaptive execution split a skewed key.
+    matches; the grain comes from whichever side is present. Both inputs
+    are fact tables, so the join is pinned to sort-merge: each side is
+    shuffled once by the keys and nothing is broadcast on a file-size guess.
     """
-    oil_cols = [OIL.primary, *OIL.secondary]
-    gas_cols = [GAS.primary, *GAS.secondary]
-    matched = oil.join(gas, keys, "left")
-    gas_only = gas.join(oil.select(*keys), keys, "left_anti").select(
-        *keys, *[F.lit(None).cast("decimal(28,9)").alias(c) for c in oil_cols], *gas_cols)
-    merged = matched.select(*keys, *oil_cols, *gas_cols).unionByName(gas_only)
-    return derive_totals(merged).select(*UNIFIED_COLUMNS)
+    joined = oil.hint("merge").join(gas.hint("merge"), keys, "full")
+    return derive_totals(joined).select(*UNIFIED_COLUMNS)
 
 
 def normalize_keys(df: DataFrame) -> DataFrame:

@@ -48,19 +48,21 @@ BUILD_GAS_SILVER_SQL = f"with {LAYERS_CTE} select * from gas_silver"
 BUILD_UNIFIED_PRODUCTION_SQL = f"with {LAYERS_CTE} select * from unified"
 
 
-def write_silver(spark: SparkSession, data: str, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Rebuild both silver feeds from the typed raw lines; return them read back."""
-    out = []
-    for feed, table in ((OIL, "oil_silver"), (GAS, "gas_silver")):
-        typed = bronze.typed_rows(raw_lines(spark, data, feed), feed)
-        write_clustered(silver.silver_feed(typed, feed), wh.path(table), GRAIN, mode="overwrite")
-        out.append(spark.read.parquet(wh.path(table)))
-    return out[0], out[1]
-
-
-def write_unified(spark: SparkSession, oil: DataFrame, gas: DataFrame, wh: Warehouse) -> DataFrame:
-    """Rebuild the unified table; it is read three times by gold, so it is stored."""
-    write_clustered(silver.unify_feeds(oil, gas), wh.path("unified"), GRAIN, mode="overwrite")
+def silver_frames(spark: SparkSession, data: str) -> tuple[DataFrame, DataFrame]:
+    """Both silver feeds as plans over the typed raw lines (nothing written)."""
+    return tuple(silver.silver_feed(bronze.typed_rows(raw_lines(spark, data, f), f), f)
+                 for f in (OIL, GAS))
+
+
+def unified_frame(spark: SparkSession, data: str) -> DataFrame:
+    """The unified table as one plan: typing, zero fill and the merge."""
+    oil, gas = silver_frames(spark, data)
+    return silver.unify_feeds(oil, gas)
+
+
+def write_unified(spark: SparkSession, unified: DataFrame, wh: Warehouse) -> DataFrame:
+    """Store the unified table clustered by grain and return it read back."""
+    write_clustered(unified, wh.path("unified"), GRAIN, mode="overwrite")
     return spark.read.parquet(wh.path("unified"))
 
 
@@ -80,17 +82,16 @@ def build_gas_silver(spark: SparkSession, data: str) -> DataFrame:
     return rebuild_table(silver.silver_feed(typed, GAS), wh.path("gas_silver"))
 
 
-def unified_production(spark: SparkSession, data: str, label: str = "unified") -> tuple[Warehouse, DataFrame]:
-    """Silver feeds and the unified table written to a fresh warehouse."""
+def stored_unified(spark: SparkSession, data: str, label: str) -> tuple[Warehouse, DataFrame]:
+    """The unified table written to a fresh warehouse, for jobs that read it again."""
     use_utc(spark)
     wh = Warehouse.fresh(spark, label)
-    oil, gas = write_silver(spark, data, wh)
-    return wh, write_unified(spark, oil, gas, wh)
+    return wh, write_unified(spark, unified_frame(spark, data), wh)
 
 
 def build_unified_production(spark: SparkSession, data: str) -> DataFrame:
     """The unified production table: oil and gas merged on the full grain."""
-    return unified_production(spark, data)[1]
+    return stored_unified(spark, data, "unified")[1]
 
 
 # ---------------------------------------------------------------- gold
@@ -140,8 +141,9 @@ from t"""
 
 
 def _gold(spark: SparkSession, data: str, table: str, build, keys: list[str]) -> DataFrame:
-    wh, unified = unified_production(spark, data, table)
-    written = rebuild_table(build(unified), wh.path(table))
+    use_utc(spark)
+    wh = Warehouse.fresh(spark, table)
+    written = rebuild_table(build(unified_frame(spark, data)), wh.path(table))
     return gold.ordered_summary(written, keys)
 
 
@@ -171,6 +173,6 @@ def write_gold(spark: SparkSession, unified: DataFrame, wh: Warehouse) -> dict[s
 
 def summary_totals_agree(spark: SparkSession, data: str) -> DataFrame:
     """Grand totals of the unified table and of each summary, side by side."""
-    wh, unified = unified_production(spark, data, "totals")
+    wh, unified = stored_unified(spark, data, "totals")
     g = write_gold(spark, unified, wh)
     return gold.summary_totals(unified, g["daily"], g["monthly"], g["annual"])

@@ -21,15 +21,14 @@ def append_incremental(df: DataFrame, path: str) -> None:
 
 def write_clustered(df: DataFrame, path: str, cluster_cols: Sequence[str],
                     mode: str = "append", partition_col: str | None = None) -> None:
-    """Write rows range-clustered by `cluster_cols` (date first).
+    """Write rows sorted by `cluster_cols` (date first) within each task.
 
-    Range partitioning gives bounded, sorted files, so Parquet min/max
-    statistics skip row groups on date and field filters. `partition_col`
-    adds directory partitions (for example a year column) when wanted.
+    Sorted files give narrow Parquet min/max statistics, so date and field
+    filters skip row groups. The sort needs no shuffle and no sampling pass
+    (a range repartition would recompute the whole input to sample it).
+    `partition_col` adds directory partitions (for example a year column).
     """
-    clustered = df.repartitionByRange(*[F.col(c) for c in cluster_cols])
-    clustered = clustered.sortWithinPartitions(*cluster_cols)
-    writer = clustered.write.mode(mode)
+    writer = df.sortWithinPartitions(*cluster_cols).write.mode(mode)
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.parquet(path)
