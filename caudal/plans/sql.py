@@ -42,12 +42,24 @@ select {date_sql('fecha')} as fecha, cuenca, ubicacion, campo, operador,
   source_filename
 from gas_raw"""
 
-# typed feeds, silver feeds and the unified table as CTEs
-LAYERS_CTE = f"""
+def _listed(domain: str) -> str:
+    return (f" and source_filename in (select uri from file_inventory"
+            f" where uri like '%/staging/energia/{domain}/production/%.csv')")
+
+
+def layers_cte(listed_only: bool) -> str:
+    """Typed, silver, unified, annual and per-field monthly oil rows as CTEs.
+
+    With `listed_only`, bronze holds only lines of listed, routed files: the
+    result of loading every file into an empty warehouse.
+    """
+    oil_where = _listed("oil") if listed_only else ""
+    gas_where = _listed("gas") if listed_only else ""
+    return f"""
 oil_all as ({OIL_ALL_SQL}),
 gas_all as ({GAS_ALL_SQL}),
-oil_typed as (select * from oil_all where fecha is not null and petroleo_mbd is not null),
-gas_typed as (select * from gas_all where fecha is not null and gas_natural_sin_nitrogeno_mmpcd is not null),
+oil_typed as (select * from oil_all where fecha is not null and petroleo_mbd is not null{oil_where}),
+gas_typed as (select * from gas_all where fecha is not null and gas_natural_sin_nitrogeno_mmpcd is not null{gas_where}),
 oil_silver as (
   select fecha, cuenca, ubicacion, campo, operador,
     coalesce(petroleo_mbd, 0)::decimal(28,9) as petroleo_mbd,
@@ -82,6 +94,12 @@ oil_month as (
   from unified where campo is not null group by all having sum(petroleo_mbd) is not null)"""
 
 
+# every raw line typed as if each file were loaded once
+LAYERS_CTE = layers_cte(False)
+# lines of listed, routed files only
+LOADED_LAYERS_CTE = layers_cte(True)
+
+
 def exact_average_sql(total: str, days: str) -> str:
     """total / days rounded to 9 decimals half away from zero, in integer arithmetic."""
     scaled = f"cast(abs({total}) * 1000000000 as hugeint)"
