@@ -42,6 +42,21 @@ select {date_sql('fecha')} as fecha, cuenca, ubicacion, campo, operador,
   source_filename
 from gas_raw"""
 
+def unify_sql(oil: str, gas: str) -> str:
+    """Full outer merge of two silver relations on the grain with plain equality."""
+    return f"""
+  select coalesce(o.fecha, g.fecha) as fecha, coalesce(o.cuenca, g.cuenca) as cuenca,
+    coalesce(o.ubicacion, g.ubicacion) as ubicacion, coalesce(o.campo, g.campo) as campo,
+    coalesce(o.operador, g.operador) as operador,
+    o.petroleo_mbd, o.liquidos_mbd, o.condensado_mbd,
+    g.gas_natural_sin_nitrogeno_mmpcd, g.nitrogeno_mmpcd,
+    (coalesce(o.petroleo_mbd, 0) + coalesce(o.condensado_mbd, 0))::decimal(29,9) as produccion_liquidos_total_mbd,
+    (coalesce(g.gas_natural_sin_nitrogeno_mmpcd, 0) + coalesce(g.nitrogeno_mmpcd, 0))::decimal(29,9) as produccion_gas_total_mmpcd
+  from {oil} o full outer join {gas} g
+    on o.fecha = g.fecha and o.cuenca = g.cuenca and o.ubicacion = g.ubicacion
+   and o.campo = g.campo and o.operador = g.operador"""
+
+
 def _listed(domain: str) -> str:
     return (f" and source_filename in (select uri from file_inventory"
             f" where uri like '%/staging/energia/{domain}/production/%.csv')")
@@ -71,17 +86,7 @@ gas_silver as (
     coalesce(gas_natural_sin_nitrogeno_mmpcd, 0)::decimal(28,9) as gas_natural_sin_nitrogeno_mmpcd,
     coalesce(nitrogeno_mmpcd, 0)::decimal(28,9) as nitrogeno_mmpcd
   from gas_typed),
-unified as (
-  select coalesce(o.fecha, g.fecha) as fecha, coalesce(o.cuenca, g.cuenca) as cuenca,
-    coalesce(o.ubicacion, g.ubicacion) as ubicacion, coalesce(o.campo, g.campo) as campo,
-    coalesce(o.operador, g.operador) as operador,
-    o.petroleo_mbd, o.liquidos_mbd, o.condensado_mbd,
-    g.gas_natural_sin_nitrogeno_mmpcd, g.nitrogeno_mmpcd,
-    (coalesce(o.petroleo_mbd, 0) + coalesce(o.condensado_mbd, 0))::decimal(29,9) as produccion_liquidos_total_mbd,
-    (coalesce(g.gas_natural_sin_nitrogeno_mmpcd, 0) + coalesce(g.nitrogeno_mmpcd, 0))::decimal(29,9) as produccion_gas_total_mmpcd
-  from oil_silver o full outer join gas_silver g
-    on o.fecha = g.fecha and o.cuenca = g.cuenca and o.ubicacion = g.ubicacion
-   and o.campo = g.campo and o.operador = g.operador),
+unified as ({unify_sql("oil_silver", "gas_silver")}),
 annual as (
   select year(fecha)::bigint as anio, cuenca, ubicacion, operador,
     sum(petroleo_mbd)::decimal(38,9) as total_petroleo_anual,

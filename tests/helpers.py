@@ -35,7 +35,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("f", "nan")
-        return ("f", float(f"{v:.9g}"))
+        return ("f", float(f"{v:.6g}"), v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -62,4 +62,13 @@ def assert_same(df, sql: str, root: str) -> None:
     want = normalized(duck_rows(sql, root))
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert len(g) == len(w) and all(_close(a, b) for a, b in zip(g, w)), f"{g} != {w}"
+
+
+def _close(a, b) -> bool:
+    """Equal values; doubles within a relative 1e-9 (or 1e-12 absolute)."""
+    if isinstance(a, tuple) and isinstance(b, tuple) and a[:1] == ("f",) and b[:1] == ("f",):
+        if len(a) == 2 or len(b) == 2:
+            return a == b
+        return math.isclose(a[2], b[2], rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
