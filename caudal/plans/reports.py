@@ -407,4 +407,20 @@ def unified_normalized_keys(spark: SparkSession, data: str) -> DataFrame:
     return silver.unify_feeds(silver.normalize_keys(oil), silver.normalize_keys(gas))
 
 
-__all__ = ["GRAIN", "UNIFIED_COLUMNS"]
+
+
+
+# ---------------------------------------------------------------- sketches
+
+def approx_fields_per_operator(spark: SparkSession, data: str) -> DataFrame:
+    """Rows and an estimate of distinct fields per operator (HyperLogLog++, 1% error)."""
+    use_utc(spark)
+    from caudal.operators.sketches import approx_fields_per_operator as sketch
+    return sketch(bronze.typed_rows(raw_lines(spark, data, OIL), OIL))
+
+
+def approx_oil_quantiles_by_basin(spark: SparkSession, data: str) -> DataFrame:
+    """Approximate median, p90 and p99 of oil values per basin."""
+    use_utc(spark)
+    from caudal.operators.sketches import approx_quantiles_by_basin
+    return approx_quantiles_by_basin(bronze.typed_rows(raw_lines(spark, data, OIL), OIL))
