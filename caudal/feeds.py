@@ -7,6 +7,8 @@ from dataclasses import dataclass
 # Grain of a production row: one report date for one field of one operator.
 GRAIN = ["fecha", "cuenca", "ubicacion", "campo", "operador"]
 DIMENSIONS = ["cuenca", "ubicacion", "campo", "operador"]
+# Sort order of stored production rows: date ranges and fields stay narrow per row group.
+CLUSTER_KEYS = ["fecha", "campo"]
 # Lineage columns stamped on every bronze row.
 LINEAGE = ["source_filename", "file_modified_at", "run_id", "ingestion_timestamp_utc"]
 

@@ -154,6 +154,7 @@ class ManifestStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._next: int | None = None
 
     def versions(self) -> DataFrame:
         if table_exists(self.spark, self.path):
@@ -165,14 +166,22 @@ class ManifestStore:
         return latest_state(self.versions())
 
     def next_version(self) -> int:
-        top = self.versions().agg(F.max("version")).first()[0]
-        return 0 if top is None else int(top) + 1
+        """The version number of the next append.
+
+        Read once from the table, then counted by this store: a domain has one
+        writer, and versions only order the rows of one (domain, file) key.
+        """
+        if self._next is None:
+            top = self.versions().agg(F.max("version")).first()[0]
+            self._next = 0 if top is None else int(top) + 1
+        return self._next
 
     def append(self, rows: DataFrame) -> None:
         """Write the new state of some rows as the next version."""
         version = self.next_version()
         (rows.select(*MANIFEST_COLUMNS).withColumn("version", F.lit(version).cast("bigint"))
          .write.mode("append").parquet(self.path))
+        self._next = version + 1
 
     def seed(self, manifest: DataFrame) -> None:
         """Start from an existing manifest table; exact copies collapse to one row."""

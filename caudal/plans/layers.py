@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caudal.feeds import GAS, GRAIN, OIL
+from caudal.feeds import CLUSTER_KEYS, GAS, OIL
 from caudal.operators import bronze, gold, silver
 from caudal.plans.sql import LAYERS_CTE, exact_average_sql
 from caudal.plans.warehouse import Warehouse
@@ -62,7 +62,7 @@ def unified_frame(spark: SparkSession, data: str) -> DataFrame:
 
 def write_unified(spark: SparkSession, unified: DataFrame, wh: Warehouse) -> DataFrame:
     """Store the unified table clustered by grain and return it read back."""
-    write_clustered(unified, wh.path("unified"), GRAIN, mode="overwrite")
+    write_clustered(unified, wh.path("unified"), CLUSTER_KEYS, mode="overwrite")
     return spark.read.parquet(wh.path("unified"))
 
 

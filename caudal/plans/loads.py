@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.feeds import GAS, GRAIN, OIL, Feed
+from caudal.feeds import CLUSTER_KEYS, GAS, OIL, Feed
 from caudal.functions.joins import broadcast_if_small
 from caudal.operators import bronze
 from caudal.operators.manifest import (
@@ -65,7 +65,7 @@ def ingest_feed(spark: SparkSession, wh: Warehouse, feed: Feed, inventory: DataF
     if feed.accepts_new_columns and table_exists(spark, bronze_path):
         append_new_columns(rows, bronze_path)
     else:
-        write_clustered(rows, bronze_path, GRAIN, mode="append")
+        write_clustered(rows, bronze_path, CLUSTER_KEYS, mode="append")
     if stop_before_commit:
         return LoadResult(run_id, bronze_path)
 
