@@ -104,6 +104,19 @@ def claim_files(inventory: DataFrame, state: DataFrame, feed: Feed, run_id: str,
     )
 
 
+def claim_new_files(inventory: DataFrame, state: DataFrame, feed: Feed, run_id: str,
+                    now: datetime) -> DataFrame:
+    """Claims of files the feed has never seen."""
+    return claim_files(inventory, state, feed, run_id, now).where(F.col("claim") == "new")
+
+
+def reclaim_files(inventory: DataFrame, state: DataFrame, feed: Feed, run_id: str,
+                  now: datetime, lease_minutes: int = LEASE_MINUTES) -> DataFrame:
+    """Claims of known files: newer listing, retryable status or expired lease."""
+    return (claim_files(inventory, state, feed, run_id, now, lease_minutes)
+            .where(F.col("claim") == "reclaim"))
+
+
 def claimed_files(state: DataFrame, domain: str, run_id: str) -> DataFrame:
     """This run's open claims: the files it may read."""
     return state.where((F.col("domain") == domain) & (F.col("run_id") == run_id)

@@ -51,3 +51,15 @@ def file_inventory(spark: SparkSession, root: str, with_hash: bool = False) -> D
     md5 = F.md5(F.col("content")) if with_hash else F.lit(None).cast("string")
     return files.select(F.col("path").alias("uri"), F.col("modificationTime").alias("updated"),
                         md5.alias("md5_hash"))
+
+
+def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The field catalog CSV (basin, location, field), values as text.
+
+    A UTF-8 byte-order mark before the header is dropped by the reader, so the
+    first column is named `cuenca`, not '\\ufeffcuenca'.
+    """
+    df = (spark.read.option("header", True).option("encoding", "UTF-8")
+          .schema("cuenca string, ubicacion string, campo string").option("enforceSchema", False)
+          .csv(path))
+    return df
