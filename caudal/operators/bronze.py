@@ -30,8 +30,14 @@ def drop_invalid_rows(typed: DataFrame, feed: Feed) -> DataFrame:
 
 
 def typed_rows(raw: DataFrame, feed: Feed, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Typed rows that bronze keeps: repeats kept, bad rows dropped."""
-    return drop_invalid_rows(type_rows(raw, feed, carry), feed)
+    """Typed rows that bronze keeps: repeats kept, bad rows dropped.
+
+    A NULL raw date or primary measure can never type, so those two
+    not-null conditions are stated on the raw columns, where the Parquet
+    reader can apply them.
+    """
+    present = raw.where(F.col("fecha").isNotNull() & F.col(feed.primary).isNotNull())
+    return drop_invalid_rows(type_rows(present, feed, carry), feed)
 
 
 def quarantine_rows(raw: DataFrame, feed: Feed) -> DataFrame:

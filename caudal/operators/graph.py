@@ -44,10 +44,12 @@ def connected_fields(edges: DataFrame, fields: DataFrame, max_rounds: int = 100)
 
 def field_operator_components(unified: DataFrame) -> DataFrame:
     """One row per field: its component and the component's field and operator counts."""
-    named = unified.where(F.col("campo").isNotNull())
-    edges = named.where(F.col("operador").isNotNull()).select("campo", "operador").distinct()
-    fields = named.select("campo").distinct()
-    labels = connected_fields(edges.checkpoint(), fields)
+    # one pass over the production rows: distinct (field, operator) pairs, stored
+    pairs = (unified.where(F.col("campo").isNotNull()).select("campo", "operador")
+             .distinct().checkpoint())
+    edges = pairs.where(F.col("operador").isNotNull())
+    fields = pairs.select("campo").distinct()
+    labels = connected_fields(edges, fields)
     field_counts = labels.groupBy("label").agg(F.count("*").cast("bigint").alias("fields"))
     op_counts = (edges.join(labels, "campo").select("label", "operador").distinct()
                  .groupBy("label").agg(F.count("*").cast("bigint").alias("operators")))

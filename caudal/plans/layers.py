@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caudal.feeds import CLUSTER_KEYS, GAS, OIL
+from caudal.feeds import CLUSTER_KEYS, GAS, GRAIN, OIL
 from caudal.operators import bronze, gold, silver
 from caudal.plans.sql import LAYERS_CTE, exact_average_sql
 from caudal.plans.warehouse import Warehouse
@@ -60,6 +60,19 @@ def unified_frame(spark: SparkSession, data: str) -> DataFrame:
     return silver.unify_feeds(oil, gas)
 
 
+def unified_keys(spark: SparkSession, data: str) -> DataFrame:
+    """Grain columns of both feeds' rows, without the merge.
+
+    The merge only pairs rows whose five keys are equal and keeps every
+    unmatched row, so the set of key combinations in the unified table is
+    the union of both feeds' key combinations. Reports that depend only on
+    which (field, month, operator) combinations occur read this instead of
+    the joined table.
+    """
+    oil, gas = silver_frames(spark, data)
+    return oil.select(*GRAIN).unionByName(gas.select(*GRAIN))
+
+
 def write_unified(spark: SparkSession, unified: DataFrame, wh: Warehouse) -> DataFrame:
     """Store the unified table clustered by grain and return it read back."""
     write_clustered(unified, wh.path("unified"), CLUSTER_KEYS, mode="overwrite")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caudal.feeds import GAS, GRAIN, OIL, UNIFIED_COLUMNS
 from caudal.functions.joins import broadcast_if_small
 from caudal.operators import analytics, bronze, decline, gold, graph, silver
-from caudal.plans.layers import MONTHLY_FROM, MONTHLY_SELECT, silver_frames, unified_frame
+from caudal.plans.layers import MONTHLY_FROM, MONTHLY_SELECT, silver_frames, unified_frame, unified_keys
 from caudal.plans.sql import LAYERS_CTE, normalize_sql, unify_sql
 from caudal.plans.warehouse import Warehouse
 from caudal.session import shared_root, use_utc
@@ -67,7 +67,8 @@ from l where m - prev > 1"""
 
 def reporting_gaps(spark: SparkSession, data: str) -> DataFrame:
     """Calendar months without a report between a field's first and last report."""
-    return analytics.reporting_gaps(_unified(spark, data))
+    use_utc(spark)
+    return analytics.reporting_gaps(unified_keys(spark, data))
 
 
 GAS_OIL_RATIO_MONTHLY_SQL = f"""with {LAYERS_CTE},
@@ -154,9 +155,9 @@ from c join fc using (component) left join oc using (component)"""
 
 def operator_field_clusters(spark: SparkSession, data: str) -> DataFrame:
     """Fields and operators linked through shared operation, as connected components."""
-    unified = _unified(spark, data)
+    use_utc(spark)
     shared_root(spark)  # checkpoint folder for the label rounds
-    return graph.field_operator_components(unified)
+    return graph.field_operator_components(unified_keys(spark, data))
 
 
 OPERATOR_TAKEOVERS_SQL = f"""with {LAYERS_CTE},
@@ -177,7 +178,8 @@ where not exists (select 1 from pm where pm.campo = fm.campo and pm.m = fm.m and
 
 def operator_takeovers(spark: SparkSession, data: str) -> DataFrame:
     """Changes of operator on each field over time."""
-    return analytics.operator_takeovers(_unified(spark, data))
+    use_utc(spark)
+    return analytics.operator_takeovers(unified_keys(spark, data))
 
 
 def _share_sql(key: str) -> str:
