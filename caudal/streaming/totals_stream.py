@@ -26,8 +26,18 @@ def latest_versions(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(newest.alias("v")).select(*keys, "v.*")
 
 
-def month_field_state(spark: SparkSession, state_path: str) -> DataFrame:
-    return latest_versions(spark.read.parquet(state_path), ["anio", "mes", "campo"])
+def month_field_state(spark: SparkSession, state_path: str,
+                      months: DataFrame | None = None) -> DataFrame:
+    """Newest (month, field) totals, optionally only for the given months.
+
+    The month filter is applied to the stored versions before the newest
+    version is picked, so it prunes year partitions at the scan.
+    """
+    versions = spark.read.parquet(state_path).drop("batch")
+    versions = versions.withColumn("anio", F.col("anio").cast("bigint"))
+    if months is not None:
+        versions = versions.join(months, ["anio", "mes"], "left_semi")
+    return latest_versions(versions, ["anio", "mes", "campo"])
 
 
 def monthly_totals(state: DataFrame) -> DataFrame:
@@ -46,10 +56,12 @@ def start_monthly_totals(stream: DataFrame, state_path: str, totals_path: str,
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # versions are partitioned by year: the lookup of touched months reads
+        # only those years (dynamic partition pruning)
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{state_path}/batch={batch_id}"))
+         .write.mode("overwrite").partitionBy("anio").parquet(f"{state_path}/batch={batch_id}"))
         touched = batch.select("anio", "mes").distinct()
-        state = month_field_state(spark, state_path).join(touched, ["anio", "mes"], "left_semi")
+        state = month_field_state(spark, state_path, touched)
         (monthly_totals(state).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").parquet(f"{totals_path}/batch={batch_id}"))
 
@@ -65,4 +77,5 @@ def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
         return spark.createDataFrame([], "anio bigint, mes bigint, total_petroleo decimal(38,9), "
                                          "rows bigint, fields bigint")
     latest = latest_versions(spark.read.parquet(totals_path).drop("batch"), ["anio", "mes"])
+    latest = latest.withColumn("anio", F.col("anio").cast("bigint"))
     return latest.select("anio", "mes", "total_petroleo", "rows", "fields")
