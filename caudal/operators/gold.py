@@ -43,18 +43,30 @@ def average_per_reported_day(total: F.Column, days: F.Column) -> F.Column:
     return F.try_divide(total, days).cast(SUM_TYPE)
 
 
-def monthly_summary(unified: DataFrame) -> DataFrame:
-    """Totals by month, basin, location and operator, with per-reported-day averages.
+DAY_KEYS = ["anio", "mes", "cuenca", "ubicacion", "operador", "fecha"]
 
-    The reported-day divisor is the number of distinct dates in the group. It
-    is computed in two aggregation levels (per date, then per group), each
-    with a map-side partial aggregate, so a heavy operator does not pile up
-    in one task.
+
+def daily_partials(unified: DataFrame) -> DataFrame:
+    """Oil, gas and condensate sums per date, basin, location and operator.
+
+    Every gold summary is a regrouping of these rows: sums of partial sums
+    keep exact decimals and the NULL rule (NULL only when every term is),
+    and each partial row is one reported date of its group.
     """
-    per_day = calendar_keys(unified).groupBy(*MONTHLY_KEYS, "fecha").agg(
+    return calendar_keys(unified).groupBy(*DAY_KEYS).agg(
         F.sum("petroleo_mbd").alias("o"), F.sum("produccion_gas_total_mmpcd").alias("g"),
         F.sum("condensado_mbd").alias("c"))
-    out = per_day.groupBy(*MONTHLY_KEYS).agg(
+
+
+def daily_from_partials(partials: DataFrame) -> DataFrame:
+    out = partials.groupBy("fecha").agg(
+        _sum("o").alias("total_petroleo_mbd"), _sum("g").alias("total_gas_mmpcd"),
+        _sum("c").alias("total_condensado_mbd"))
+    return ordered_summary(out, ["fecha"])
+
+
+def monthly_from_partials(partials: DataFrame) -> DataFrame:
+    out = partials.groupBy(*MONTHLY_KEYS).agg(
         _sum("o").alias("total_petroleo_mes"), _sum("g").alias("total_gas_mes"),
         _sum("c").alias("total_condensado_mes"), F.count("*").alias("_days"))
     out = out.select(*MONTHLY_KEYS, "total_petroleo_mes", "total_gas_mes", "total_condensado_mes",
@@ -65,6 +77,24 @@ def monthly_summary(unified: DataFrame) -> DataFrame:
     return ordered_summary(out, MONTHLY_KEYS)
 
 
+def annual_from_partials(partials: DataFrame) -> DataFrame:
+    out = partials.groupBy(*ANNUAL_KEYS).agg(
+        _sum("o").alias("total_petroleo_anual"), _sum("g").alias("total_gas_anual"),
+        _sum("c").alias("total_condensado_anual"))
+    return ordered_summary(out, ANNUAL_KEYS)
+
+
+def monthly_summary(unified: DataFrame) -> DataFrame:
+    """Totals by month, basin, location and operator, with per-reported-day averages.
+
+    The reported-day divisor is the number of distinct dates in the group. It
+    is computed in two aggregation levels (per date, then per group), each
+    with a map-side partial aggregate, so a heavy operator does not pile up
+    in one task.
+    """
+    return monthly_from_partials(daily_partials(unified))
+
+
 def annual_summary(unified: DataFrame) -> DataFrame:
     """Totals by year, basin, location and operator."""
     out = calendar_keys(unified).groupBy(*ANNUAL_KEYS).agg(

@@ -176,11 +176,16 @@ def build_annual_summary(spark: SparkSession, data: str) -> DataFrame:
 
 
 def write_gold(spark: SparkSession, unified: DataFrame, wh: Warehouse) -> dict[str, DataFrame]:
-    """Rebuild the three summaries from the stored unified table."""
+    """Rebuild the three summaries from one stored per-date aggregate of unified.
+
+    The unified table is scanned once; the daily, monthly and annual tables
+    regroup the much smaller per-date partial sums.
+    """
+    partials = rebuild_table(gold.daily_partials(unified), f"{wh.root}/gold/_partials_por_dia")
     return {
-        "daily": rebuild_table(gold.daily_summary(unified), wh.path("daily")),
-        "monthly": rebuild_table(gold.monthly_summary(unified), wh.path("monthly")),
-        "annual": rebuild_table(gold.annual_summary(unified), wh.path("annual")),
+        "daily": rebuild_table(gold.daily_from_partials(partials), wh.path("daily")),
+        "monthly": rebuild_table(gold.monthly_from_partials(partials), wh.path("monthly")),
+        "annual": rebuild_table(gold.annual_from_partials(partials), wh.path("annual")),
     }
 
 
