@@ -9,6 +9,7 @@ claims keep their lease, expired ones are taken again (at-least-once).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -38,6 +39,13 @@ class LoadResult:
     bronze_path: str
 
 
+def bronze_schema(feed: Feed) -> str:
+    """DDL of a feed's bronze table."""
+    types = {"fecha": "date", "file_modified_at": "timestamp", "ingestion_timestamp_utc": "timestamp"}
+    return ", ".join(f"{c} {types.get(c, 'decimal(28,9)' if c in feed.measures else 'string')}"
+                     for c in feed.bronze_columns)
+
+
 def read_bronze(spark: SparkSession, wh: Warehouse, feed: Feed) -> DataFrame:
     path = wh.path(f"{feed.domain}_bronze")
     if feed.accepts_new_columns:
@@ -46,13 +54,15 @@ def read_bronze(spark: SparkSession, wh: Warehouse, feed: Feed) -> DataFrame:
 
 
 def ingest_feed(spark: SparkSession, wh: Warehouse, feed: Feed, inventory: DataFrame,
-                raw: DataFrame, run_id: str, now: datetime,
+                raw: DataFrame | Callable[[list[str]], DataFrame], run_id: str, now: datetime,
                 stop_before_commit: bool = False) -> LoadResult:
     """One incremental load of `feed` into the warehouse `wh`.
 
-    `raw` holds the landed text lines with `source_filename`; only lines of
-    files claimed by this run are read. `stop_before_commit` ends the run
-    after the bronze append, as a crash there would.
+    `raw` is either a table of landed text lines with `source_filename`
+    (joined with this run's claims), or a reader that is given the claimed
+    file URIs and reads only those files (for example `scan_raw_csv`).
+    `stop_before_commit` ends the run after the bronze append, as a crash
+    there would.
     """
     store = ManifestStore(spark, wh.path("manifest"))
     claims = claim_files(inventory, store.state(), feed, run_id, now)
@@ -60,7 +70,16 @@ def ingest_feed(spark: SparkSession, wh: Warehouse, feed: Feed, inventory: DataF
 
     claimed = claimed_files(store.state(), feed.domain, run_id)
     files = broadcast_if_small(claimed.select("source_filename", "file_modified_at"))
-    rows = bronze.bronze_rows(raw, files, feed, run_id, now)
+    if callable(raw):
+        # a file reader needs the paths: one name per claimed file of this run
+        paths = [r.source_filename for r in claimed.select("source_filename").collect()]
+        lines = raw(paths) if paths else None
+    else:
+        lines = raw
+    if lines is None:
+        rows = spark.createDataFrame([], bronze_schema(feed))
+    else:
+        rows = bronze.bronze_rows(lines, files, feed, run_id, now)
     bronze_path = wh.path(f"{feed.domain}_bronze")
     if feed.accepts_new_columns and table_exists(spark, bronze_path):
         append_new_columns(rows, bronze_path)
@@ -69,13 +88,29 @@ def ingest_feed(spark: SparkSession, wh: Warehouse, feed: Feed, inventory: DataF
     if stop_before_commit:
         return LoadResult(run_id, bronze_path)
 
-    counts = rows_per_file(read_bronze(spark, wh, feed), run_id)
+    if table_exists(spark, bronze_path):
+        counts = rows_per_file(read_bronze(spark, wh, feed), run_id)
+    else:
+        counts = spark.createDataFrame([], "source_filename string, n bigint")
     store.append(commit_manifest(claimed, counts, now))
     log = run_log_row(store.state(), feed.domain, run_id, now)
     log.write.mode("append").parquet(wh.path("run_log"))
     return LoadResult(run_id, bronze_path)
 
 
+def ingest_landing_files(spark: SparkSession, wh: Warehouse, feed: Feed, landing_root: str,
+                         run_id: str, now: datetime) -> LoadResult:
+    """One incremental load straight from CSV landing files under `landing_root`.
+
+    The folder is listed (no hashing), files are claimed by the feed's
+    pattern and manifest state, and only the claimed files are read.
+    """
+    from caudal.sources.files import file_inventory, scan_raw_csv
+    inventory = file_inventory(spark, landing_root)
+    return ingest_feed(spark, wh, feed, inventory, lambda paths: scan_raw_csv(spark, paths, feed),
+                       run_id, now)
+
+
 def prepared_warehouse(spark: SparkSession, data: str, label: str,
                        seed_manifest: bool = True) -> Warehouse:
     """A fresh warehouse whose manifest starts from the landed manifest table."""
