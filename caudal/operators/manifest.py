@@ -162,16 +162,35 @@ def run_log_row(state: DataFrame, domain: str, run_id: str, now: datetime) -> Da
 
 
 class ManifestStore:
-    """The manifest table at `path`, as versioned row appends."""
+    """The manifest table at `path`, as versioned row appends.
+
+    Each append is written to its own `version=N` folder. `compact` writes
+    the whole current state as one more version and records it as a
+    snapshot; readers then read only the folders from the newest snapshot
+    on (partition pruning), so the state read stays proportional to the
+    files known, not to the history of claims. Older folders are kept.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._next: int | None = None
 
+    @property
+    def snapshots_path(self) -> str:
+        return self.path.rstrip("/") + "_snapshots"
+
+    def _snapshot(self) -> int:
+        if not table_exists(self.spark, self.snapshots_path):
+            return 0
+        top = self.spark.read.parquet(self.snapshots_path).agg(F.max("version")).first()[0]
+        return 0 if top is None else int(top)
+
     def versions(self) -> DataFrame:
         if table_exists(self.spark, self.path):
-            return self.spark.read.parquet(self.path)
+            rows = self.spark.read.parquet(self.path)
+            return rows.where(F.col("version") >= F.lit(self._snapshot())).withColumn(
+                "version", F.col("version").cast("bigint"))
         schema = T.StructType(MANIFEST_SCHEMA.fields + [T.StructField("version", T.LongType())])
         return self.spark.createDataFrame([], schema)
 
@@ -189,12 +208,20 @@ class ManifestStore:
             self._next = 0 if top is None else int(top) + 1
         return self._next
 
-    def append(self, rows: DataFrame) -> None:
-        """Write the new state of some rows as the next version."""
+    def append(self, rows: DataFrame) -> int:
+        """Write the new state of some rows as the next version; return its number."""
         version = self.next_version()
         (rows.select(*MANIFEST_COLUMNS).withColumn("version", F.lit(version).cast("bigint"))
-         .write.mode("append").parquet(self.path))
+         .write.mode("append").partitionBy("version").parquet(self.path))
         self._next = version + 1
+        return version
+
+    def compact(self) -> int:
+        """Write the current state as one version and make it the read start."""
+        version = self.append(self.state())
+        self.spark.createDataFrame([(version,)], "version bigint").write.mode("append") \
+            .parquet(self.snapshots_path)
+        return version
 
     def seed(self, manifest: DataFrame) -> None:
         """Start from an existing manifest table; exact copies collapse to one row."""

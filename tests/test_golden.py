@@ -163,3 +163,21 @@ def test_commit_and_run_log_count_rows_per_file(spark):
     assert (log.files_claimed, log.files_processed, log.files_rejected, log.rows_loaded) == (2, 1, 1, 6)
     empty = manifest.run_log_row(committed, "gas", "r", NOW).first()
     assert (empty.files_claimed, empty.rows_loaded, empty.run_status) == (0, 0, "SUCCESS")
+
+
+def test_manifest_compaction_keeps_the_state_and_prunes_history(spark, tmp_path):
+    store = manifest.ManifestStore(spark, str(tmp_path / "manifest"))
+    row = ("oil", "a.csv", NOW, "h", "processing", "r1", NOW, None, None, None)
+    store.append(spark.createDataFrame([row], manifest.MANIFEST_SCHEMA))
+    done = ("oil", "a.csv", NOW, "h", "processed", "r1", NOW, NOW, 3, None)
+    other = ("gas", "b.csv", NOW, "h", "processing", "r1", NOW, None, None, None)
+    store.append(spark.createDataFrame([done, other], manifest.MANIFEST_SCHEMA))
+    before = sorted(map(tuple, store.state().collect()), key=str)
+    snap = store.compact()
+    reread = manifest.ManifestStore(spark, store.path)
+    assert sorted(map(tuple, reread.state().collect()), key=str) == before
+    assert reread.versions().agg(F.min("version")).first()[0] == snap == 2
+    assert reread.next_version() == 3
+    # the scan reads only the snapshot's folder and later ones
+    plan = reread.versions()._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "version" in plan
