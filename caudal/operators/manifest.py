@@ -216,6 +216,9 @@ class ManifestStore:
         self._next = version + 1
         return version
 
+    def versions_since_snapshot(self) -> int:
+        return self.next_version() - self._snapshot()
+
     def compact(self) -> int:
         """Write the current state as one version and make it the read start."""
         version = self.append(self.state())

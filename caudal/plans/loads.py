@@ -30,6 +30,8 @@ from caudal.sources.sinks import append_new_columns, table_exists, write_cluster
 from caudal.sources.tables import raw_lines, read_table
 
 RUN_ID = "run-0001"
+# Versions appended since the last manifest snapshot before a load compacts it.
+COMPACT_AFTER_VERSIONS = 64
 NOW = datetime(2025, 7, 1, 12, 0, tzinfo=timezone.utc)
 
 
@@ -95,6 +97,8 @@ def ingest_feed(spark: SparkSession, wh: Warehouse, feed: Feed, inventory: DataF
     store.append(commit_manifest(claimed, counts, now))
     log = run_log_row(store.state(), feed.domain, run_id, now)
     log.write.mode("append").parquet(wh.path("run_log"))
+    if store.versions_since_snapshot() > COMPACT_AFTER_VERSIONS:
+        store.compact()
     return LoadResult(run_id, bronze_path)
 
 

@@ -181,3 +181,20 @@ def test_manifest_compaction_keeps_the_state_and_prunes_history(spark, tmp_path)
     # the scan reads only the snapshot's folder and later ones
     plan = reread.versions()._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "version" in plan
+
+
+def test_loads_compact_the_manifest_when_history_grows(spark, tmp_path, monkeypatch):
+    from caudal.plans import loads
+    from caudal.plans.warehouse import Warehouse
+    monkeypatch.setattr(loads, "COMPACT_AFTER_VERSIONS", 3)
+    prefix = "gs://bucket/staging/energia/oil/production/"
+    inventory = spark.createDataFrame([(prefix + "a.csv", NOW, "h")], "uri string, updated timestamp, md5_hash string")
+    raw = spark.createDataFrame([tuple(OIL_LINES[0]) + (prefix + "a.csv",)],
+                                ", ".join(f"{c} string" for c in (*OIL.raw_columns, "source_filename")))
+    wh = Warehouse(str(tmp_path / "wh"))
+    for i in range(3):
+        loads.ingest_feed(spark, wh, OIL, inventory, raw, f"r{i}", NOW)
+    store = manifest.ManifestStore(spark, wh.path("manifest"))
+    assert store._snapshot() > 0
+    state = store.state().collect()
+    assert len(state) == 1 and state[0].status == "processed" and state[0].run_id == "r0"
