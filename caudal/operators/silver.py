@@ -31,16 +31,74 @@ def derive_totals(df: DataFrame) -> DataFrame:
     })
 
 
-def unify_feeds(oil: DataFrame, gas: DataFrame, keys: list[str] = GRAIN) -> DataFrame:
+def _complete_keys(keys: list[str]) -> F.Column:
+    ok = F.lit(True)
+    for k in keys:
+        ok = ok & F.col(k).isNotNull()
+    return ok
+
+
+def _merge(oil: DataFrame, gas: DataFrame, keys: list[str]) -> DataFrame:
+    joined = oil.hint("merge").join(gas.hint("merge"), keys, "full")
+    return derive_totals(joined).select(*UNIFIED_COLUMNS)
+
+
+def hot_keys(oil: DataFrame, gas: DataFrame, keys: list[str], min_rows: int) -> DataFrame:
+    """Complete keys holding at least `min_rows` rows on either side, with both counts.
+
+    Counted with map-side partial aggregation. There are at most
+    (oil rows + gas rows) / min_rows such keys, which bounds the result.
+    """
+    def counts(df: DataFrame, name: str) -> DataFrame:
+        return df.where(_complete_keys(keys)).groupBy(*keys).agg(F.count("*").alias(name))
+    both = counts(oil, "n_oil").join(counts(gas, "n_gas"), keys, "full")
+    return (both.where((F.coalesce("n_oil", F.lit(0)) >= min_rows)
+                       | (F.coalesce("n_gas", F.lit(0)) >= min_rows))
+            .select(*keys, F.coalesce("n_oil", F.lit(0)).alias("n_oil"),
+                    F.coalesce("n_gas", F.lit(0)).alias("n_gas")))
+
+
+def unify_feeds(oil: DataFrame, gas: DataFrame, keys: list[str] = GRAIN,
+                hot_key_rows: int | None = None, salt_buckets: int = 64) -> DataFrame:
     """Full outer merge of oil and gas silver on `keys` with plain equality.
 
     Equal keys pair every oil row with every gas row; a NULL key never
     matches; the grain comes from whichever side is present. Both inputs
     are fact tables, so the join is pinned to sort-merge: each side is
     shuffled once by the keys and nothing is broadcast on a file-size guess.
+
+    With `hot_key_rows`, keys holding at least that many rows on one side
+    are taken out of the sort-merge join, whose full outer form cannot be
+    split by adaptive execution. Their oil rows each get one random salt
+    and their gas rows are copied once per salt, so a salted inner join
+    still yields every pair exactly once while spreading the key over
+    `salt_buckets` tasks; hot keys found on one side only pass through
+    unmatched.
     """
-    joined = oil.hint("merge").join(gas.hint("merge"), keys, "full")
-    return derive_totals(joined).select(*UNIFIED_COLUMNS)
+    if hot_key_rows is None:
+        return _merge(oil, gas, keys)
+    from caudal.session import shared_root
+    shared_root(oil.sparkSession)  # checkpoint folder for the hot-key list
+    hot = F.broadcast(hot_keys(oil, gas, keys, hot_key_rows).checkpoint())
+    oil_cold = oil.join(hot, keys, "left_anti")
+    gas_cold = gas.join(hot, keys, "left_anti")
+    oil_hot = oil.join(hot, keys, "inner")
+    gas_hot = gas.join(hot, keys, "inner")
+    oil_cols = [c for c in oil.columns if c not in keys]
+    gas_cols = [c for c in gas.columns if c not in keys]
+    null_oil = [F.lit(None).cast("decimal(28,9)").alias(c) for c in oil_cols]
+    null_gas = [F.lit(None).cast("decimal(28,9)").alias(c) for c in gas_cols]
+    salted_oil = (oil_hot.where(F.col("n_gas") > 0)
+                  .withColumn("_salt", (F.rand(17) * salt_buckets).cast("int")))
+    salted_gas = (gas_hot.where(F.col("n_oil") > 0)
+                  .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))))
+    pairs = (salted_oil.select(*keys, "_salt", *oil_cols)
+             .join(salted_gas.select(*keys, "_salt", *gas_cols), [*keys, "_salt"], "inner")
+             .select(*keys, *oil_cols, *gas_cols))
+    lone_oil = oil_hot.where(F.col("n_gas") == 0).select(*keys, *oil_cols, *null_gas)
+    lone_gas = gas_hot.where(F.col("n_oil") == 0).select(*keys, *null_oil, *gas_cols)
+    hot_rows = derive_totals(pairs.unionByName(lone_oil).unionByName(lone_gas)).select(*UNIFIED_COLUMNS)
+    return _merge(oil_cold, gas_cold, keys).unionByName(hot_rows)
 
 
 def normalize_keys(df: DataFrame) -> DataFrame:
