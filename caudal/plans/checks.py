@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caudal.feeds import DIMENSIONS, GAS, OIL
 from caudal.operators import bronze, control, profiling, validation
@@ -298,5 +297,3 @@ def field_name_variants(spark: SparkSession, data: str) -> DataFrame:
     use_utc(spark)
     return profiling.field_name_variants([raw_lines(spark, data, f) for f in (OIL, GAS)])
 
-
-__all__ = ["F"]
