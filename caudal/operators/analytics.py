@@ -210,3 +210,19 @@ def catalog_coverage_by_year(conformed: DataFrame) -> DataFrame:
         F.count("*").cast("bigint").alias("rows"),
         F.count_if(F.col("in_catalog")).cast("bigint").alias("in_catalog"))
     return out.withColumn("coverage", _ratio(F.col("in_catalog"), F.col("rows")))
+
+
+def liquids_balance_by_year(typed_oil: DataFrame) -> DataFrame:
+    """Per year, how often reported liquids equal oil plus condensate (NULL condensate as 0).
+
+    Rows without a liquids value are left out; `max_abs_gap` is the largest
+    absolute difference between liquids and oil plus condensate.
+    """
+    expected = F.col("petroleo_mbd") + F.coalesce(F.col("condensado_mbd"), F.lit(0).cast("decimal(28,9)"))
+    gap = F.abs(F.col("liquidos_mbd") - expected)
+    rows = calendar_keys(typed_oil.where(F.col("liquidos_mbd").isNotNull()))
+    return rows.groupBy("anio").agg(
+        F.count("*").cast("bigint").alias("rows"),
+        F.count_if(gap == 0).cast("bigint").alias("balanced"),
+        F.count_if(gap != 0).cast("bigint").alias("unbalanced"),
+        F.max(gap).cast(SUM_TYPE).alias("max_abs_gap"))

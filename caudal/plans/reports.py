@@ -426,3 +426,20 @@ def approx_oil_quantiles_by_basin(spark: SparkSession, data: str) -> DataFrame:
     use_utc(spark)
     from caudal.operators.sketches import approx_quantiles_by_basin
     return approx_quantiles_by_basin(bronze.typed_rows(raw_lines(spark, data, OIL), OIL))
+
+
+# ---------------------------------------------------------------- liquids balance
+
+LIQUIDS_BALANCE_BY_YEAR_SQL = f"""with {LAYERS_CTE},
+g as (select year(fecha)::bigint as anio,
+  abs(liquidos_mbd - (petroleo_mbd + coalesce(condensado_mbd, 0))) as gap
+  from oil_typed where liquidos_mbd is not null)
+select anio, count(*)::bigint as rows, count_if(gap = 0)::bigint as balanced,
+  count_if(gap <> 0)::bigint as unbalanced, max(gap)::decimal(38,9) as max_abs_gap
+from g group by anio"""
+
+
+def liquids_balance_by_year(spark: SparkSession, data: str) -> DataFrame:
+    """Per year, typed oil rows whose liquids equal oil plus condensate, and the largest gap."""
+    use_utc(spark)
+    return analytics.liquids_balance_by_year(bronze.typed_rows(raw_lines(spark, data, OIL), OIL))

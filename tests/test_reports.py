@@ -31,6 +31,7 @@ CASES = [
     (reports.latest_oil_delivery, reports.LATEST_OIL_DELIVERY_SQL),
     (reports.monthly_summary_deduplicated, reports.MONTHLY_SUMMARY_DEDUPLICATED_SQL),
     (reports.unified_normalized_keys, reports.UNIFIED_NORMALIZED_KEYS_SQL),
+    (reports.liquids_balance_by_year, reports.LIQUIDS_BALANCE_BY_YEAR_SQL),
 ]
 
 
