@@ -43,14 +43,31 @@ def _merge(oil: DataFrame, gas: DataFrame, keys: list[str]) -> DataFrame:
     return derive_totals(joined).select(*UNIFIED_COLUMNS)
 
 
-def hot_keys(oil: DataFrame, gas: DataFrame, keys: list[str], min_rows: int) -> DataFrame:
-    """Complete keys holding at least `min_rows` rows on either side, with both counts.
-
-    Counted with map-side partial aggregation. There are at most
-    (oil rows + gas rows) / min_rows such keys, which bounds the result.
+def hot_keys(oil: DataFrame, gas: DataFrame, keys: list[str], min_rows: int,
+             expected_sample_rows: int = 100) -> DataFrame:
+    """Complete keys with at least `min_rows` rows on either side, with both exact counts.
+
+    Candidates come from a sample of about `expected_sample_rows` rows per
+    hot key (a fraction of min_rows), so finding none costs one sampled scan
+    and no shuffle of the key space. Candidates are then counted exactly
+    on both sides through a broadcast semi-join. There are at most
+    (oil rows + gas rows) / min_rows hot keys. Which keys are treated as hot
+    only changes how the merge is planned, never its rows.
     """
+    fraction = min(1.0, expected_sample_rows / float(min_rows))
+    # a key with min_rows rows is expected about expected_sample_rows times in the sample
+    floor = min_rows if fraction >= 1.0 else max(1, expected_sample_rows // 2)
+
+    def sampled(df: DataFrame) -> DataFrame:
+        part = df.where(_complete_keys(keys)).select(*keys)
+        return part if fraction >= 1.0 else part.sample(fraction=fraction, seed=29)
+
+    candidates = (sampled(oil).unionByName(sampled(gas)).groupBy(*keys).agg(F.count("*").alias("n"))
+                  .where(F.col("n") >= floor).select(*keys))
+    candidates = F.broadcast(candidates)
+
     def counts(df: DataFrame, name: str) -> DataFrame:
-        return df.where(_complete_keys(keys)).groupBy(*keys).agg(F.count("*").alias(name))
+        return df.join(candidates, keys, "left_semi").groupBy(*keys).agg(F.count("*").alias(name))
     both = counts(oil, "n_oil").join(counts(gas, "n_gas"), keys, "full")
     return (both.where((F.coalesce("n_oil", F.lit(0)) >= min_rows)
                        | (F.coalesce("n_gas", F.lit(0)) >= min_rows))
@@ -79,7 +96,10 @@ def unify_feeds(oil: DataFrame, gas: DataFrame, keys: list[str] = GRAIN,
         return _merge(oil, gas, keys)
     from caudal.session import shared_root
     shared_root(oil.sparkSession)  # checkpoint folder for the hot-key list
-    hot = F.broadcast(hot_keys(oil, gas, keys, hot_key_rows).checkpoint())
+    hot_list = hot_keys(oil, gas, keys, hot_key_rows).checkpoint()
+    if hot_list.limit(1).count() == 0:
+        return _merge(oil, gas, keys)
+    hot = F.broadcast(hot_list)
     oil_cold = oil.join(hot, keys, "left_anti")
     gas_cold = gas.join(hot, keys, "left_anti")
     oil_hot = oil.join(hot, keys, "inner")

@@ -40,3 +40,7 @@ def test_salted_merge_equals_plain_merge(spark):
     hot = silver.hot_keys(oil, gas, ["fecha", "cuenca", "ubicacion", "campo", "operador"], 20)
     assert sorted(r.campo for r in hot.collect()) == ["HOT", "ONE_SIDED"]
     assert salted_df.where(F.col("cuenca").isNull()).count() == 5
+    # with sampling in use the same keys are found and counted exactly
+    sampled = silver.hot_keys(oil, gas, ["fecha", "cuenca", "ubicacion", "campo", "operador"], 20,
+                              expected_sample_rows=10).collect()
+    assert {(r.campo, r.n_oil, r.n_gas) for r in sampled} == {("HOT", 40, 7), ("ONE_SIDED", 30, 0)}
