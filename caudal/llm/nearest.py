@@ -3,7 +3,7 @@
 Rows are dealt into blocks of about BLOCK_ROWS. Each block grows TREES trees, whose nodes
 split their rows at the median of a random projection. For a query, the leaves of all trees
 of a block stand in one queue, ordered by the largest margin by which the query misses the
-way to them; leaves are opened until SHARE of the block has been seen, and those rows are
+way to them; leaves are opened until SHARE of the block (LEAST_ROWS at least) has been seen, and those rows are
 ranked by their exact distance. The best of all blocks are merged. Queries travel in blocks
 too, so a task holds a bounded number of rows of either side.
 
@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 BLOCK_ROWS = 16_384
 QUERY_ROWS = 2_048
-TREES = 10
-LEAF_ROWS = 100
-SHARE = 0.6
+TREES = 16
+LEAF_ROWS = 40
+SHARE = 0.65
+LEAST_ROWS = 1_000
 
 
 class Forest:
@@ -72,7 +73,7 @@ class Forest:
             count = 0
             for i, leaf in enumerate(queue):
                 seen[self.leaves[leaf][2]] = True
-                if i % 8 == 7 and (count := int(seen.sum())) >= share * len(seen):
+                if i % 8 == 7 and (count := int(seen.sum())) >= max(share * len(seen), LEAST_ROWS):
                     break
             yield np.flatnonzero(seen)
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
+LITERAL = "\ufdd0"  # stands for a SPACE mark found in the text, which is encoded as bytes
 BEST = 2
 CACHED_WORDS = 300_000
 LONG_WORD = 64  # characters after which a run without spaces is cut into separate words

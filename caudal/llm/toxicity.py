@@ -66,7 +66,7 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
               .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     odds = (F.log((F.col("toxic") + 0.5) / (n.get(1, 0) + 1)) - F.log((F.col("clean") + 0.5) / (n.get(0, 0) + 1)))
     scored = counts.withColumn("weight", odds)
-    marks = (scored.where((F.col("toxic") >= 4) & (F.col("weight") >= MIN_ODDS))
+    marks = (scored.where((F.col("toxic") >= 3) & (F.col("weight") >= MIN_ODDS))
              .orderBy(F.desc("toxic"), "term").limit(MAX_ENTRIES).collect())
     lexicon = {r["term"]: r["weight"] for r in marks}
     clean = F.broadcast(labelled.sparkSession.createDataFrame(
@@ -110,7 +110,6 @@ def fit_level(weighed: DataFrame) -> float:
     """The level of `x` that divides toxic from clean rows with the fewest errors."""
     bins = (weighed.groupBy(F.least(F.floor(F.col("x") * 50), F.lit(1000)).alias("b"))
             .agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).orderBy("b").collect())
-    errors = missed = 0
     errors = sum(r["n"] - r["t"] for r in bins)
     best, level, after = math.inf, 0.5, None
     for r in bins:
