@@ -33,6 +33,7 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 32, 8
 K = BANDS * ROWS
+ROUNDS = 2  # rounds with one member of the largest class before all of it is compared
 WORD_HASHES = "transform(array_remove(split(coalesce({0}, ''), '\\\\s+'), ''), w -> xxhash64(w))"
 
 
@@ -166,20 +167,28 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     links = _confirm(shared.where("a <> node").select("a", F.col("node").alias("b")), words).checkpoint()
     classes = connected_components(links)
 
-    # texts of one bucket that are still in different classes meet each other
-    placed = (shared.where("n > 2").join(classes, "node", "left")
-              .select("bucket", "node", "a", F.coalesce("label", "node").alias("label")))
-    sizes = placed.groupBy("bucket", "label").agg(F.count("*").alias("n"))
-    main = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "label"))["label"].alias("main"),
-                                        F.count("*").alias("labels")).where("labels > 1"))
-    placed = placed.join(main, "bucket")
-    other = placed.where("label <> main").select("bucket", F.col("node").alias("b"), F.col("label").alias("l"))
-    rest = (placed.join(other, "bucket")
-            .where("label <> l and a <> node and a <> b and (label = main or node < b)")
-            .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")))
-    more = _confirm(rest, words).checkpoint()
-    if not more.isEmpty():
-        classes = connected_components(links.unionByName(more))
+    # texts of one bucket that are still in different classes meet each other: first with
+    # one member of the bucket's largest class, another in each round, then with all of it
+    for seed in range(ROUNDS + 1):
+        placed = (shared.where("n > 2").join(classes, "node", "left")
+                  .select("bucket", "node", "a", F.coalesce("label", "node").alias("label")))
+        sizes = placed.groupBy("bucket", "label").agg(
+            F.count("*").alias("n"), F.min(F.struct(F.xxhash64("node", F.lit(seed)), "node"))["node"].alias("one"))
+        main = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "label", "one")).alias("m"), F.count("*").alias("labels"))
+                .where("labels > 1").select("bucket", F.col("m.label").alias("main"), "m.one"))
+        placed = placed.join(main, "bucket")
+        other = placed.where("label <> main")
+        if seed < ROUNDS:
+            rest = other.select(F.col("one").alias("x"), F.col("node").alias("y"))
+        else:
+            other = other.select("bucket", F.col("node").alias("y"), F.col("label").alias("l"))
+            rest = (placed.join(other, "bucket")
+                    .where("label <> l and a <> node and a <> y and (label = main or node < y)")
+                    .select(F.col("node").alias("x"), "y"))
+        more = _confirm(rest.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")), words).checkpoint()
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            classes = connected_components(links)
     return classes.select("node", F.col("label").alias("class"))
 
 

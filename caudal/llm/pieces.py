@@ -93,8 +93,8 @@ class PieceLattice:
         if not text:
             return [(0.0, [])]
         words = []
-        for w in text.replace(SPACE, "\0" + SPACE).split(" "):
-            w = SPACE + w if "\0" not in w else SPACE + w.replace("\0" + SPACE, "")
+        for w in text.replace(SPACE, LITERAL).split(" "):
+            w = SPACE + w
             words += [w] if len(w) <= LONG_WORD else [w[i:i + LONG_WORD] for i in range(0, len(w), LONG_WORD)]
         found = [self.segment(w) for w in words]
         total = sum([f[0][0] for f in found])
