@@ -40,5 +40,5 @@ def normalize_name(c: str | Column) -> Column:
     s = F.translate(col, src, dst)
     s = F.regexp_replace(s, r"\p{M}", "")
     s = F.translate(s, ".,", "")
-    s = F.upper(F.trim(F.regexp_replace(s, r"\s+", " ")))
+    s = F.upper(F.trim(F.regexp_replace(s, r"(?U)\s+", " ")))
     return F.when(s != F.lit(""), s)

@@ -19,13 +19,18 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trim_space(c: str | Column) -> Column:
+    """Text without white space of any kind (tabs, line ends, non-breaking spaces) at its ends."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+
+
 def parse_date(c: str | Column) -> Column:
     """Date of a raw text, or NULL.
 
-    Surrounding spaces are trimmed; `D/M/YYYY` and `YYYY-M-D` must also be a
+    Surrounding white space is trimmed; `D/M/YYYY` and `YYYY-M-D` must also be a
     real calendar date. Two-digit years, other separators and junk are NULL.
     """
-    t = F.trim(_col(c))
+    t = trim_space(c)
     return (F.when(t.rlike(DMY_SHAPE), F.try_to_date(t, "d/M/yyyy"))
             .when(t.rlike(ISO_SHAPE), F.try_to_date(t, "yyyy-M-d")))
 
@@ -36,14 +41,14 @@ def parse_decimal(c: str | Column) -> Column:
     Only an optional sign, digits and an optional `.` fraction qualify; thousands
     separators, decimal commas, letters, blanks and values of 1e19 or more do not.
     """
-    t = F.trim(_col(c))
+    t = trim_space(c)
     return F.when(t.rlike(NUMBER_SHAPE), t.try_cast(DECIMAL)).cast(DECIMAL)
 
 
 def date_class(c: str | Column) -> Column:
     """Class of a raw date text: dmy, iso, impossible, unrecognized or null."""
     raw = _col(c)
-    t = F.trim(raw)
+    t = trim_space(raw)
     is_dmy, is_iso = t.rlike(DMY_SHAPE), t.rlike(ISO_SHAPE)
     return (F.when(raw.isNull(), F.lit("null"))
             .when(is_dmy & F.try_to_date(t, "d/M/yyyy").isNotNull(), F.lit("dmy"))

@@ -164,11 +164,10 @@ def run_log_row(state: DataFrame, domain: str, run_id: str, now: datetime) -> Da
 class ManifestStore:
     """The manifest table at `path`, as versioned row appends.
 
-    Each append is written to its own `version=N` folder. `compact` writes
-    the whole current state as one more version and records it as a
-    snapshot; readers then read only the folders from the newest snapshot
-    on (partition pruning), so the state read stays proportional to the
-    files known, not to the history of claims. Older folders are kept.
+    Each append is written to its own `version=N` folder. `compact` writes one
+    domain's current state as one more version and records it as that domain's
+    snapshot; older versions of the domain are then no longer read, and the
+    other domains keep theirs. Older folders are kept.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -180,19 +179,24 @@ class ManifestStore:
     def snapshots_path(self) -> str:
         return self.path.rstrip("/") + "_snapshots"
 
-    def _snapshot(self) -> int:
+    def _snapshots(self) -> dict[str, int]:
+        """The first version to read for each compacted domain."""
         if not table_exists(self.spark, self.snapshots_path):
-            return 0
-        top = self.spark.read.parquet(self.snapshots_path).agg(F.max("version")).first()[0]
-        return 0 if top is None else int(top)
+            return {}
+        rows = (self.spark.read.schema("domain string, version bigint").parquet(self.snapshots_path)
+                .groupBy("domain").agg(F.max("version").alias("version")).collect())
+        return {r["domain"]: r["version"] for r in rows}
 
     def versions(self) -> DataFrame:
-        if table_exists(self.spark, self.path):
-            rows = self.spark.read.parquet(self.path)
-            return rows.where(F.col("version") >= F.lit(self._snapshot())).withColumn(
-                "version", F.col("version").cast("bigint"))
         schema = T.StructType(MANIFEST_SCHEMA.fields + [T.StructField("version", T.LongType())])
-        return self.spark.createDataFrame([], schema)
+        if not table_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], schema)
+        # the schema is given: a folder whose only writes held no rows has none to infer
+        rows = self.spark.read.schema(schema).parquet(self.path)
+        first = self._snapshots()
+        for domain, version in first.items():
+            rows = rows.where((F.col("domain") != domain) | (F.col("version") >= version))
+        return rows
 
     def state(self) -> DataFrame:
         return latest_state(self.versions())
@@ -216,14 +220,18 @@ class ManifestStore:
         self._next = version + 1
         return version
 
-    def versions_since_snapshot(self) -> int:
-        return self.next_version() - self._snapshot()
+    def versions_since_snapshot(self, domain: str) -> int:
+        return self.next_version() - self._snapshots().get(domain, 0)
 
-    def compact(self) -> int:
-        """Write the current state as one version and make it the read start."""
-        version = self.append(self.state())
-        self.spark.createDataFrame([(version,)], "version bigint").write.mode("append") \
-            .parquet(self.snapshots_path)
+    def compact(self, domain: str) -> int:
+        """Write one domain's current state as one version and make it that domain's read start.
+
+        Other domains keep their versions, so a load of another feed that is still open
+        loses no commit.
+        """
+        version = self.append(self.state().where(F.col("domain") == domain))
+        self.spark.createDataFrame([(domain, version)], "domain string, version bigint") \
+            .write.mode("append").parquet(self.snapshots_path)
         return version
 
     def seed(self, manifest: DataFrame) -> None:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caudal.functions.parsing import trim_space
+
 from caudal.feeds import Feed
 from caudal.functions import date_class, normalize_name, parse_date, parse_decimal
 
@@ -45,7 +47,7 @@ def raw_column_profile(raw: DataFrame, table_name: str) -> DataFrame:
     long = raw.select(F.expr(f"stack({len(cols)}, {stack}) as (column_name, value)"))
     per_value = long.groupBy("column_name", "value").agg(
         F.count("*").alias("n"),
-        F.count_if(F.col("value").isNotNull() & (F.trim(F.col("value")) == "")).alias("blank"))
+        F.count_if(F.col("value").isNotNull() & (trim_space("value") == "")).alias("blank"))
     return per_value.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("null_count"),

@@ -97,8 +97,8 @@ def ingest_feed(spark: SparkSession, wh: Warehouse, feed: Feed, inventory: DataF
     store.append(commit_manifest(claimed, counts, now))
     log = run_log_row(store.state(), feed.domain, run_id, now)
     log.write.mode("append").parquet(wh.path("run_log"))
-    if store.versions_since_snapshot() > COMPACT_AFTER_VERSIONS:
-        store.compact()
+    if store.versions_since_snapshot(feed.domain) > COMPACT_AFTER_VERSIONS:
+        store.compact(feed.domain)
     return LoadResult(run_id, bronze_path)
 
 

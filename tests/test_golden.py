@@ -173,14 +173,32 @@ def test_manifest_compaction_keeps_the_state_and_prunes_history(spark, tmp_path)
     other = ("gas", "b.csv", NOW, "h", "processing", "r1", NOW, None, None, None)
     store.append(spark.createDataFrame([done, other], manifest.MANIFEST_SCHEMA))
     before = sorted(map(tuple, store.state().collect()), key=str)
-    snap = store.compact()
+    snap = store.compact("oil")
     reread = manifest.ManifestStore(spark, store.path)
     assert sorted(map(tuple, reread.state().collect()), key=str) == before
-    assert reread.versions().agg(F.min("version")).first()[0] == snap == 2
+    assert reread.versions().where("domain = 'oil'").agg(F.min("version")).first()[0] == snap == 2
     assert reread.next_version() == 3
-    # the scan reads only the snapshot's folder and later ones
-    plan = reread.versions()._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "version" in plan
+
+
+def test_compaction_of_one_feed_keeps_an_open_load_of_the_other(spark, tmp_path):
+    path = str(tmp_path / "manifest")
+    oil, gas = manifest.ManifestStore(spark, path), manifest.ManifestStore(spark, path)
+    row = lambda domain, status: spark.createDataFrame(
+        [(domain, "a.csv", NOW, "h", status, "r1", NOW, None, None, None)], manifest.MANIFEST_SCHEMA)
+    gas.append(row("gas", "processing"))
+    for _ in range(4):
+        oil.append(row("oil", "processed"))
+    oil.compact("oil")
+    gas.append(row("gas", "processed"))
+    state = manifest.ManifestStore(spark, path).state().collect()
+    assert {(r.domain, r.status) for r in state} == {("oil", "processed"), ("gas", "processed")}
+
+
+def test_manifest_without_rows_is_an_empty_table(spark, tmp_path):
+    store = manifest.ManifestStore(spark, str(tmp_path / "manifest"))
+    store.seed(spark.createDataFrame([], manifest.MANIFEST_SCHEMA))
+    reread = manifest.ManifestStore(spark, store.path)
+    assert reread.state().count() == 0 and reread.next_version() == 0
 
 
 def test_loads_compact_the_manifest_when_history_grows(spark, tmp_path, monkeypatch):
@@ -195,6 +213,6 @@ def test_loads_compact_the_manifest_when_history_grows(spark, tmp_path, monkeypa
     for i in range(3):
         loads.ingest_feed(spark, wh, OIL, inventory, raw, f"r{i}", NOW)
     store = manifest.ManifestStore(spark, wh.path("manifest"))
-    assert store._snapshot() > 0
+    assert store._snapshots()["oil"] > 0
     state = store.state().collect()
     assert len(state) == 1 and state[0].status == "processed" and state[0].run_id == "r0"

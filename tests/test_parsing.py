@@ -17,7 +17,7 @@ NUM = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
 def expected_date(s):
     if s is None:
         return None
-    t = s.strip(" ")
+    t = s.strip()
     m = DMY.fullmatch(t)
     if m:
         d, mo, y = map(int, m.groups())
@@ -35,7 +35,7 @@ def expected_date(s):
 def expected_decimal(s):
     if s is None:
         return None
-    t = s.strip(" ")
+    t = s.strip()
     if not NUM.fullmatch(t):
         return None
     try:
@@ -107,3 +107,9 @@ def test_normalize_name_laws(spark):
     assert by["Cuenca\tNorte"].n == "CUENCA NORTE"
     assert all(r.n == r.nn for r in twice)
     assert df.where(F.col("s").isNotNull()).count() == len(names) - 1
+
+
+def test_any_white_space_is_trimmed(spark):
+    rows = spark.createDataFrame([("\t01/02/2020\u00a0", "\r\n1.5\u2003")], "d string, n string")
+    got = rows.select(parse_date("d").cast("string").alias("d"), parse_decimal("n").alias("n")).first()
+    assert got.d == "2020-02-01" and got.n == 1.5
