@@ -107,4 +107,6 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """The documents that pass, with their own columns."""
     judged = quality_verdicts(docs.select("doc_id", "text", F.struct("*").alias("_row")),
                               trusted_documents(spark, folder))
-    return judged.where("kept").select("_row.*")
+    # the row number keeps the filter above the counts: pushed below, it would compute them anew for each word
+    numbered = judged.withColumn("_number", F.monotonically_increasing_id())
+    return numbered.where("kept").select("_row.*")
