@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caudal.session import fresh_folder
+
 BUCKETS = 1 << 16
 MIN_SCORE = -0.7
 
@@ -107,6 +109,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """The documents that pass, with their own columns."""
     judged = quality_verdicts(docs.select("doc_id", "text", F.struct("*").alias("_row")),
                               trusted_documents(spark, folder))
-    # the row number keeps the filter above the counts: pushed below, it would compute them anew for each word
-    numbered = judged.withColumn("_number", F.monotonically_increasing_id())
-    return numbered.where("kept").select("_row.*")
+    # stored with its counts: a filter planned together with them would compute them anew for each word
+    path = f"{fresh_folder(spark, 'quality')}/judged"
+    judged.write.parquet(path)
+    return spark.read.parquet(path).where("kept").select("_row.*")
