@@ -121,6 +121,27 @@ def unify_feeds(oil: DataFrame, gas: DataFrame, keys: list[str] = GRAIN,
     return _merge(oil_cold, gas_cold, keys).unionByName(hot_rows)
 
 
+def unified_sums(oil: DataFrame, gas: DataFrame, keys: list[str] = GRAIN) -> DataFrame:
+    """One row per key with the sums of the unified rows that `unify_feeds` would give.
+
+    Each feed is summed per key before the merge; as every oil row of a key pairs with
+    every gas row, a sum counts once per row of the other side (once if there is none).
+    So repeated keys make no pairs, and a hot key is combined before the shuffle. Rows
+    with a NULL key part never match. Sums per key and feed may have 19 digits before
+    the point and counts 9 digits; larger ones raise an error.
+    """
+    def summed(df: DataFrame, n: str) -> DataFrame:
+        return df.groupBy(*keys).agg(F.count("*").cast("decimal(9,0)").alias(n), *[
+            F.sum(c).cast("decimal(28,9)").alias(c) for c in df.columns if c not in keys])
+
+    pairs = summed(oil, "_oil").hint("merge").join(summed(gas, "_gas").hint("merge"), keys, "full")
+    other = {c: "_gas" if c in oil.columns else "_oil" for c in UNIFIED_MEASURES}
+    one = F.lit(1).cast("decimal(9,0)")
+    weighted = pairs.withColumns({
+        c: (F.col(c) * F.coalesce(F.col(n), one)).cast("decimal(36,9)") for c, n in other.items()})
+    return derive_totals(weighted).select(*UNIFIED_COLUMNS)
+
+
 def normalize_keys(df: DataFrame) -> DataFrame:
     """Replace basin, location, field and operator by their normalised names."""
     return df.withColumns({c: normalize_name(c) for c in DIMENSIONS})

@@ -60,6 +60,12 @@ def unified_frame(spark: SparkSession, data: str) -> DataFrame:
     return silver.unify_feeds(oil, gas)
 
 
+def unified_sums_frame(spark: SparkSession, data: str) -> DataFrame:
+    """The unified table summed per grain, for reports that only add up its measures."""
+    oil, gas = silver_frames(spark, data)
+    return silver.unified_sums(oil, gas)
+
+
 def unified_keys(spark: SparkSession, data: str) -> DataFrame:
     """Grain columns of both feeds' rows, without the merge.
 
@@ -156,7 +162,7 @@ from t"""
 def _gold(spark: SparkSession, data: str, table: str, build, keys: list[str]) -> DataFrame:
     use_utc(spark)
     wh = Warehouse.fresh(spark, table)
-    written = rebuild_table(build(unified_frame(spark, data)), wh.path(table))
+    written = rebuild_table(build(unified_sums_frame(spark, data)), wh.path(table))
     return gold.ordered_summary(written, keys)
 
 

@@ -49,7 +49,10 @@ def bronze_schema(feed: Feed) -> str:
 
 
 def read_bronze(spark: SparkSession, wh: Warehouse, feed: Feed) -> DataFrame:
+    """A feed's bronze table; empty before its first load."""
     path = wh.path(f"{feed.domain}_bronze")
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], bronze_schema(feed))
     if feed.accepts_new_columns:
         return spark.read.option("mergeSchema", "true").parquet(path)
     return spark.read.parquet(path)
@@ -90,10 +93,7 @@ def ingest_feed(spark: SparkSession, wh: Warehouse, feed: Feed, inventory: DataF
     if stop_before_commit:
         return LoadResult(run_id, bronze_path)
 
-    if table_exists(spark, bronze_path):
-        counts = rows_per_file(read_bronze(spark, wh, feed), run_id)
-    else:
-        counts = spark.createDataFrame([], "source_filename string, n bigint")
+    counts = rows_per_file(read_bronze(spark, wh, feed), run_id)
     store.append(commit_manifest(claimed, counts, now))
     log = run_log_row(store.state(), feed.domain, run_id, now)
     log.write.mode("append").parquet(wh.path("run_log"))

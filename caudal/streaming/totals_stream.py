@@ -19,6 +19,9 @@ from caudal.operators.bronze import typed_rows
 from caudal.operators.gold import SUM_TYPE, calendar_keys
 from caudal.sources.sinks import table_exists
 
+STATE_DDL = ("mes bigint, campo string, total decimal(38,9), rows bigint, batch_id bigint, "
+             "batch bigint, anio bigint")
+
 
 def latest_versions(df: DataFrame, keys: list[str]) -> DataFrame:
     """Newest row (highest batch id) per key; NULL key parts group together."""
@@ -33,8 +36,8 @@ def month_field_state(spark: SparkSession, state_path: str,
     The month filter is applied to the stored versions before the newest
     version is picked, so it prunes year partitions at the scan.
     """
-    versions = spark.read.parquet(state_path).drop("batch")
-    versions = versions.withColumn("anio", F.col("anio").cast("bigint"))
+    # the schema is given: batches without any valid line leave no file to infer it from
+    versions = spark.read.schema(STATE_DDL).parquet(state_path).drop("batch")
     if months is not None:
         versions = versions.join(months, ["anio", "mes"], "left_semi")
     return latest_versions(versions, ["anio", "mes", "campo"])
