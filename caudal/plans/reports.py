@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caudal.feeds import GAS, OIL
 from caudal.functions.joins import broadcast_if_small
 from caudal.operators import analytics, bronze, decline, gold, graph, silver
-from caudal.plans.layers import MONTHLY_FROM, MONTHLY_SELECT, silver_frames, unified_frame, unified_keys
+from caudal.plans.layers import MONTHLY_FROM, MONTHLY_SELECT, silver_frames, unified_frame, unified_keys, unified_sums_frame
 from caudal.plans.sql import LAYERS_CTE, normalize_sql, unify_sql
 from caudal.plans.warehouse import Warehouse
 from caudal.session import shared_root, use_utc
@@ -20,12 +20,18 @@ def _unified(spark: SparkSession, data: str) -> DataFrame:
     return unified_frame(spark, data)
 
 
+def _sums(spark: SparkSession, data: str) -> DataFrame:
+    """The unified table summed per grain: enough for reports that count no rows."""
+    use_utc(spark)
+    return unified_sums_frame(spark, data)
+
+
 def _annual(spark: SparkSession, data: str) -> DataFrame:
-    return gold.annual_summary(_unified(spark, data))
+    return gold.annual_summary(_sums(spark, data))
 
 
 def _monthly_oil(spark: SparkSession, data: str) -> DataFrame:
-    return analytics.oil_month(_unified(spark, data))
+    return analytics.oil_month(_sums(spark, data))
 
 
 # ---------------------------------------------------------------- field reports
@@ -53,7 +59,7 @@ from unified where campo is not null group by campo"""
 
 def field_production_span(spark: SparkSession, data: str) -> DataFrame:
     """First and last report, months reported, operators and totals per field."""
-    return analytics.field_production_span(_unified(spark, data))
+    return analytics.field_production_span(_sums(spark, data))
 
 
 REPORTING_GAPS_SQL = f"""with {LAYERS_CTE},
@@ -80,7 +86,7 @@ select *, case when oil <> 0 then gas::double / oil::double end as gor from g"""
 
 def gas_oil_ratio_monthly(spark: SparkSession, data: str) -> DataFrame:
     """Monthly gas-to-oil ratio per field."""
-    return analytics.gas_oil_ratio_monthly(_unified(spark, data))
+    return analytics.gas_oil_ratio_monthly(_sums(spark, data))
 
 
 FIELD_CUMULATIVE_PRODUCTION_SQL = f"""with {LAYERS_CTE}
@@ -227,7 +233,7 @@ select anio, rank::int as rank, campo, oil from r where rank <= 10"""
 
 def top_fields_by_year(spark: SparkSession, data: str) -> DataFrame:
     """The ten largest oil fields of each year."""
-    return analytics.top_fields_by_year(_unified(spark, data))
+    return analytics.top_fields_by_year(_sums(spark, data))
 
 
 FEED_MATCH_BY_YEAR_SQL = f"""with {LAYERS_CTE}
