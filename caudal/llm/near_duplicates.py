@@ -143,6 +143,55 @@ def _confirm(pairs: DataFrame, words: DataFrame) -> DataFrame:
     return both.mapInArrow(_similar, "a binary, b binary")
 
 
+def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _chunks(batches, "words"):
+        element, text = shingles(*_lists(batch.column("words")))
+        order = np.lexsort((element, text))
+        element, text = element[order], text[order]
+        new = np.ones(len(element), bool)
+        new[1:] = (element[1:] != element[:-1]) | (text[1:] != text[:-1])
+        ends = np.searchsorted(text[new], np.arange(len(batch) + 1)).astype(np.int32)
+        sets = pa.ListArray.from_arrays(pa.array(ends), pa.array(element[new].view(np.int64)))
+        yield pa.RecordBatch.from_arrays([batch.column("node"), sets], ["node", "shingles"])
+
+
+def _possible_pairs(placed: DataFrame, words: DataFrame, folder: str) -> DataFrame:
+    """Pairs (x, y) of `placed(bucket, node, label, main)` in one bucket, but not in one class,
+    whose similarity can reach the limit.
+
+    The core of a bucket's largest class are the shingles that most of its members hold. Two
+    texts of the bucket share at most as many core shingles as either has, and at most as many
+    others as either shares with any text at all. These numbers and the sizes bound their
+    similarity. Few combinations of the numbers occur, however large a bucket is; only members
+    of fitting combinations are paired.
+    """
+    (words.join(placed.select("node").distinct(), "node", "left_semi")
+     .mapInArrow(_shingle_sets, "node binary, shingles array<bigint>").write.parquet(f"{folder}/sets"))
+    sets = placed.sparkSession.read.parquet(f"{folder}/sets")
+    alone = (sets.select("node", F.explode("shingles").alias("s")).groupBy("s")
+             .agg(F.count("*").alias("n"), F.first("node").alias("node")).where("n = 1")
+             .groupBy("node").agg(F.count("*").alias("alone")))
+    members = placed.where("label = main").select("node", "main").distinct()
+    core = (members.join(sets, "node").select("main", F.explode("shingles").alias("s")).groupBy("main", "s")
+            .agg(F.count("*").alias("n")).join(members.groupBy("main").agg(F.count("*").alias("all")), "main")
+            .where("n > 1 and 2 * n > all").groupBy("main").agg(F.collect_list("s").alias("core")))
+    inside = F.when(F.col("core").isNull(), 0).otherwise(F.size(F.array_intersect("shingles", "core")))
+    facts = (placed.select("node", "main").distinct().join(sets, "node").join(core, "main", "left")
+             .select("node", "main", F.size("shingles").alias("size"),
+                     inside.alias("inside")).join(alone, "node", "left")
+             .withColumn("outside", F.col("size") - F.col("inside") - F.coalesce("alone", F.lit(0))).drop("alone"))
+    placed.join(facts, ["node", "main"]).drop("a", "one").write.parquet(f"{folder}/measured")
+    known = placed.sparkSession.read.parquet(f"{folder}/measured")
+    numbers = ["bucket", "label", "size", "inside", "outside"]
+    other = known.where("label <> main").select(
+        "bucket", "main", F.col("node").alias("y"), *(F.col(c).alias(f"{c}_y") for c in numbers[1:]))
+    both = F.least("inside", "inside_y") + F.least("outside", "outside_y")
+    fitting = other.join(known.select(numbers).distinct(), "bucket").where(
+        (F.col("label") != F.col("label_y")) & (both >= SIMILARITY * (F.col("size") + F.col("size_y") - both)))
+    return (fitting.select("main", "y", *numbers).join(known.drop("main"), numbers)
+            .where("label = main or node < y").select(F.col("node").alias("x"), "y"))
+
+
 def text_key(text):
     """Identity of a text; NULL counts as empty."""
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
@@ -168,7 +217,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     classes = connected_components(links)
 
     # texts of one bucket that are still in different classes meet each other: first with
-    # one member of the bucket's largest class, another in each round, then with all of it
+    # one member of the bucket's largest class, another in each round, then with all others
+    # that could be similar
     for seed in range(ROUNDS + 1):
         placed = (shared.where("n > 2").join(classes, "node", "left")
                   .select("bucket", "node", "a", F.coalesce("label", "node").alias("label")))
@@ -177,14 +227,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         main = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "label", "one")).alias("m"), F.count("*").alias("labels"))
                 .where("labels > 1").select("bucket", F.col("m.label").alias("main"), "m.one"))
         placed = placed.join(main, "bucket")
-        other = placed.where("label <> main")
         if seed < ROUNDS:
-            rest = other.select(F.col("one").alias("x"), F.col("node").alias("y"))
+            rest = placed.where("label <> main").select(F.col("one").alias("x"), F.col("node").alias("y"))
         else:
-            other = other.select("bucket", F.col("node").alias("y"), F.col("label").alias("l"))
-            rest = (placed.join(other, "bucket")
-                    .where("label <> l and a <> node and a <> y and (label = main or node < y)")
-                    .select(F.col("node").alias("x"), "y"))
+            placed.write.parquet(f"{folder}/placed")
+            rest = _possible_pairs(spark.read.parquet(f"{folder}/placed"), words, folder)
         more = _confirm(rest.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")), words).checkpoint()
         if not more.isEmpty():
             links = links.unionByName(more)
