@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caudal.llm.hashing import GOLDEN, mix
+from caudal.llm.storage import working_folder
 from caudal.operators.graph import connected_components
-from caudal.session import fresh_folder
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -199,7 +199,12 @@ def text_key(text):
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """(node, class) of every distinct text that has a near duplicate; `node` is its `text_key`."""
-    spark, folder = docs.sparkSession, fresh_folder(docs.sparkSession, "near-duplicates")
+    with working_folder(docs.sparkSession, "near-duplicates") as folder:
+        return _classes(docs, folder)
+
+
+def _classes(docs: DataFrame, folder: str) -> DataFrame:
+    spark = docs.sparkSession
     words = docs.select(text_key("text").alias("node"), F.expr(WORD_HASHES.format("text")).alias("words"))
     signed = words.mapInArrow(_band_hashes, "node binary, bands array<bigint>")
     (signed.where(F.size("bands") > 0).select("node", F.explode("bands").alias("bucket"))

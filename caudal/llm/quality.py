@@ -16,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.session import fresh_folder
-
 BUCKETS = 1 << 16
 MIN_SCORE = -0.7
 
@@ -109,7 +107,6 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """The documents that pass, with their own columns."""
     judged = quality_verdicts(docs.select("doc_id", "text", F.struct("*").alias("_row")),
                               trusted_documents(spark, folder))
-    # stored with its counts: a filter planned together with them would compute them anew for each word
-    path = f"{fresh_folder(spark, 'quality')}/judged"
-    judged.write.parquet(path)
-    return spark.read.parquet(path).where("kept").select("_row.*")
+    # a filter on a row's position stays above the counts; planned into them, it would compute them anew for each word
+    placed = judged.select("kept", "_row", F.monotonically_increasing_id().alias("_at"))
+    return placed.where("kept and _at >= 0").select("_row.*")

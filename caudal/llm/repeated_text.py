@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from caudal.llm.hashing import mix
 from caudal.llm.near_duplicates import text_key
-from caudal.session import fresh_folder
+from caudal.llm.storage import working_folder
 
 SPAN = 200     # bytes of a string that counts as repeated
 TRIGGER = 64   # bytes of a trigger
@@ -154,7 +154,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """(node, runs): per text with repeats, the first and last start of repeated strings."""
-    spark, folder = docs.sparkSession, fresh_folder(docs.sparkSession, "repeated-text")
+    with working_folder(docs.sparkSession, "repeated-text") as folder:
+        return _runs(docs, folder).checkpoint()
+
+
+def _runs(docs: DataFrame, folder: str) -> DataFrame:
+    spark = docs.sparkSession
     texts = docs.select(text_key("text").alias("node"), "text")
     phrases = texts.mapInArrow(_phrases, "node binary, lo int, hi int, trigger bigint, phrase bigint")
     triggers = phrases.groupBy("trigger").agg(
