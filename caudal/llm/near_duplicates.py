@@ -1,8 +1,8 @@
-"""Near-duplicate documents by weighted MinHash from hashed darts.
+"""Near-duplicate documents by MinHash from hashed darts.
 
-Every five-word shingle of a document is an element whose weight is the number
-of its occurrences. Seeded darts fall on each unit of weight in order of rank and
-hit one coordinate each; the earliest dart of a coordinate is its MinHash. Only
+Every distinct five-word shingle of a document is an element of weight one, however
+often it occurs, so that signatures follow the similarity that is checked later. Seeded
+darts fall on each unit of weight in order of rank and hit one coordinate each; the earliest dart of a coordinate is its MinHash. Only
 about `K log K` darts per document are thrown, whatever its length. Bands of
 eight coordinates propose partners, the exact Jaccard similarity of the shingle
 sets confirms them at 0.8, and connected documents form a class.
@@ -109,9 +109,8 @@ def _band_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         element, text = element[order], text[order]
         new = np.ones(len(element), bool)
         new[1:] = (element[1:] != element[:-1]) | (text[1:] != text[:-1])
-        start = np.flatnonzero(new)
-        weight = np.diff(start, append=len(element)).astype(float)
-        rows = dart_minhash(element[start], weight, text[start], len(batch)).reshape(-1, BANDS, ROWS)
+        element, text = element[new], text[new]
+        rows = dart_minhash(element, np.ones(len(element)), text, len(batch)).reshape(-1, BANDS, ROWS)
         key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2])
         for i in range(ROWS):
             key = mix(key ^ rows[:, :, i])

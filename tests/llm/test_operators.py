@@ -59,6 +59,15 @@ def test_near_duplicates_form_the_classes_of_exact_links(spark):
     assert {r.doc_id for r in kept.collect()} & {n, n + 1, n + 2, n + 3} == {n} and kept.columns == ["doc_id", "text", "score", "node"]
 
 
+def test_texts_that_differ_only_in_repetition_are_near_duplicates(spark):
+    texts = []
+    for i in range(6):
+        other, passage = _words(1000, 100 + i), _words(20, 200 + i)
+        texts += [" ".join(other + passage * times) for times in (5, 60)]
+    got = {r.doc_id: r["_class"] for r in near_duplicates.label_duplicates(_docs(spark, texts)).collect()}
+    assert all(got[i] == got[i + 1] for i in range(0, 12, 2)) and len(set(got.values())) == 6
+
+
 def test_dart_minhash_estimates_weighted_similarity():
     elements = np.arange(400, dtype=np.uint64)
     a, b = np.ones(200), np.full(200, 2.5)
