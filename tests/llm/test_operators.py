@@ -87,6 +87,17 @@ def test_personal_data_positions_and_checks(spark):
     assert "4111 1111" not in clean[0].text and "[IBAN]" in clean[0].text and [r.text for r in clean[1:]] == ODD
 
 
+def test_personal_data_scores_follow_the_words_before(spark):
+    # numbers are made up
+    texts = ["Tel: 030 123 4567, 030 123 4568 or 030 123 4569", "030 123 4567, 030 123 4568", "call 030 123 4567 (not 030 123 4568)",
+             "card 4111 1111 1111 1111", "order 4111 1111 1111 1111", "so 4111 1111 1111 1111"]
+    rows = personal_data.find_personal_data(_docs(spark, texts)).orderBy("doc_id").collect()
+    assert [[texts[r.doc_id][s.start:s.end] for s in r.spans] for r in rows[:3]] == [
+        ["030 123 4567", "030 123 4568", "030 123 4569"], [], ["030 123 4567", "030 123 4568"]]
+    raised, lowered, usual = (r.spans[0].score for r in rows[3:])
+    assert lowered < usual < raised
+
+
 def test_quality_counts_and_verdicts(spark):
     good = [" ".join(_words(80, i)) for i in range(5)]
     junk = " ".join(w + "###" for w in _words(80, 9))
