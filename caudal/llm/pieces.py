@@ -1,10 +1,14 @@
 """SentencePiece encoding with the best segmentations of a text, and decoding.
 
-A word's pieces form a lattice. A forward Viterbi pass gives the best score of every
+The pieces of a text form a lattice. A forward Viterbi pass gives the best score of every
 prefix; an A* search from the end uses these scores as its exact heuristic, so complete
-segmentations leave the queue best first. Pieces never cross a space, so each distinct word
-is searched once, and the best segmentations of a text follow from those of its words:
-the N best change only the N - 1 words with the cheapest second choice.
+segmentations leave the queue best first. The N best pass each position with its N best
+ends only, so the search takes linear time too.
+
+A text is cut into words, each with all spaces before it, only if no piece of the model goes
+on from a word into a space. Each distinct word is then searched once, and the best
+segmentations of a text follow from those of its words: the N best change only the N - 1 words
+with the cheapest second choice.
 
 The score of a segmentation is the sum of the model's piece scores. Characters without a
 piece fall back to their bytes. Decoding gives the text back exactly. NULL and empty texts
@@ -15,8 +19,9 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +33,7 @@ SPACE = "▁"
 LITERAL = "\ufdd0"  # stands for a SPACE mark found in the text, which is encoded as bytes
 BEST = 2
 CACHED_WORDS = 300_000
-LONG_WORD = 64  # characters after which a run without spaces is cut into separate words
+CACHED_LENGTH = 64  # longer words rarely come again
 
 
 class PieceLattice:
@@ -42,9 +47,12 @@ class PieceLattice:
         ids = range(model.get_piece_size())
         self.ids = {model.id_to_piece(i): i for i in ids if not special(i)}
         self.scores = [model.get_score(i) for i in ids]
-        self.texts = [None if special(i) else model.id_to_piece(i) for i in ids]
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
-        self.byte_value = {i: b for b, i in self.bytes.items()}
+        self.raw = [b"" if special(i) else model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
+        for b, i in self.bytes.items():
+            self.raw[i] = bytes([b])
+        crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
+        self.words = re.compile("(?s).+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.unknown = min(self.scores) - 10
         self.longest = max(map(len, self.ids))
         self.best = best
@@ -70,10 +78,14 @@ class PieceLattice:
         edges, forward = self._edges(word), [0.0]
         for here in edges:
             forward.append(max([forward[start] + score for start, score, _ in here]))
-        order, found = count(), []
-        queue = [(-forward[-1], 0, len(word), 0.0, None)]
+        order, found, passed = count(1), [], [0] * (len(word) + 1)
+        # of equal scores the one nearest to the start goes first
+        queue = [(-forward[-1], len(word), 0, 0.0, None)]
         while queue and len(found) < self.best:
-            _, _, at, score, path = heapq.heappop(queue)
+            _, at, _, score, path = heapq.heappop(queue)
+            if passed[at] == self.best:
+                continue
+            passed[at] += 1
             if at == 0:
                 ids = []
                 while path:
@@ -82,21 +94,19 @@ class PieceLattice:
                 found.append((score, ids))
                 continue
             for start, gain, ids in edges[at - 1]:
-                heapq.heappush(queue, (-(forward[start] + score + gain), next(order), start, score + gain, (ids, path)))
-        if len(self.known) >= CACHED_WORDS:
-            self.known.clear()
-        self.known[word] = found
+                heapq.heappush(queue, (-(forward[start] + score + gain), start, next(order), score + gain, (ids, path)))
+        if len(word) <= CACHED_LENGTH:
+            if len(self.known) >= CACHED_WORDS:
+                self.known.clear()
+            self.known[word] = found
         return found
 
     def encode(self, text: str) -> list[tuple[float, list[int]]]:
         """The best segmentations of a text: (score, ids), best first."""
         if not text:
             return [(0.0, [])]
-        words = []
-        for w in text.replace(SPACE, LITERAL).split(" "):
-            w = SPACE + w
-            words += [w] if len(w) <= LONG_WORD else [w[i:i + LONG_WORD] for i in range(0, len(w), LONG_WORD)]
-        found = [self.segment(w) for w in words]
+        words = self.words.findall(SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE))
+        found = [self.known.get(w) or self.segment(w) for w in words]
         total = sum([f[0][0] for f in found])
         cheap = heapq.nsmallest(self.best - 1, ((f[0][0] - f[1][0], i) for i, f in enumerate(found) if len(f) > 1))
         plans = [(0.0, ())]
@@ -106,17 +116,16 @@ class PieceLattice:
                 for loss, change in plans for n, (score, _) in enumerate(found[i])))
         out = []
         for loss, change in plans:
-            chosen = dict(change)
-            ids: list[int] = []
-            for i, f in enumerate(found):
-                ids += f[chosen.get(i, 0)][1]
+            parts = [f[0][1] for f in found]
+            for i, n in change:
+                parts[i] = found[i][n][1]
+            ids = list(chain.from_iterable(parts))
             out.append((total - loss, ids))
         return out
 
     def decode(self, ids: list[int]) -> str:
         """The text of a segmentation."""
-        raw = b"".join(bytes([self.byte_value[i]]) if self.texts[i] is None else
-                       self.texts[i].replace(SPACE, " ").encode() for i in ids)
+        raw = b"".join([self.raw[i] for i in ids])
         return raw.decode("utf-8", "replace")[1:]
 
 

@@ -183,3 +183,16 @@ def test_best_segmentations_match_enumeration():
     for text in ODD:
         for _, ids in lattice.encode(text or ""):
             assert lattice.decode(ids) == (text or "")
+
+
+def test_best_segmentations_of_whole_texts_are_not_cut():
+    lattice = pieces.PieceLattice(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL), best=4)
+    texts = ["if x:\n" + " " * 8 + "return  1 ", "a" + " " * 45 + "|" + " " * 7, "https://example.org/" + "/".join(_words(60, 4)),
+             "数据处理和文本" * 30, "a" * 3000]
+    for text in texts:
+        tops = [[0.0]]  # the best scores of every prefix, over all pieces
+        for here in lattice._edges(pieces.SPACE + text.replace(" ", pieces.SPACE)):
+            tops.append(sorted((s + gain for start, gain, _ in here for s in tops[start]), reverse=True)[:4])
+        found = lattice.encode(text)
+        assert [s for s, _ in found] == pytest.approx(tops[-1], rel=1e-12)
+        assert len({tuple(ids) for _, ids in found}) == 4 and all(lattice.decode(ids) == text for _, ids in found)
