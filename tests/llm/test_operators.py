@@ -166,6 +166,17 @@ def test_licenses_by_line(spark):
     assert [(x.line, x.license) for x in rows[0].licenses] == [(1, "MIT")] and not any(r.licenses for r in rows[1:])
 
 
+def test_licenses_in_full_texts_and_paragraphs(spark):
+    full = {name: texts[-1] for name, texts in licenses.NOTICES.items() if len(texts[-1]) > 1000}
+    prose = " ".join(_words(200, 8))
+    texts = [f"{prose}\n{full['MIT']}\n{prose}", full["GPL-3.0"], full["Apache-2.0"].replace("\n", " "),
+             f"{prose} released under the MIT License. {prose} Released under CC0 1.0 Universal. {prose}", "x\nunder the MIT License\ny", prose]
+    rows = licenses.scan_licenses(_docs(spark, texts)).orderBy("doc_id").collect()
+    assert [[x.license for x in r.licenses] for r in rows] == [["MIT"], ["GPL-3.0"], ["Apache-2.0"], ["CC0-1.0", "MIT"], ["MIT"], []]
+    own = licenses.scan_licenses(_docs(spark, ["a\nuse it as you like, friend\nb"]), {"own": ("Use it as you like, friend",)}).collect()
+    assert [(x.line, x.license, x.dice) for x in own[0].licenses] == [(1, "own", 1.0)]
+
+
 def test_best_segmentations_match_enumeration():
     lattice = pieces.PieceLattice(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL), best=4)
 
