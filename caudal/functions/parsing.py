@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,15 +26,19 @@ def trim_space(c: str | Column) -> Column:
     return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
+def _typed(c: str | Column, parse: Callable[[Column], Column]) -> Column:
+    """`parse` of the trimmed text; white space other than blanks is only looked for where that gives NULL."""
+    return F.coalesce(parse(F.trim(_col(c))), parse(trim_space(c)))
+
+
 def parse_date(c: str | Column) -> Column:
     """Date of a raw text, or NULL.
 
     Surrounding white space is trimmed; `D/M/YYYY` and `YYYY-M-D` must also be a
     real calendar date. Two-digit years, other separators and junk are NULL.
     """
-    t = trim_space(c)
-    return (F.when(t.rlike(DMY_SHAPE), F.try_to_date(t, "d/M/yyyy"))
-            .when(t.rlike(ISO_SHAPE), F.try_to_date(t, "yyyy-M-d")))
+    return _typed(c, lambda t: F.when(t.rlike(DMY_SHAPE), F.try_to_date(t, "d/M/yyyy"))
+                  .when(t.rlike(ISO_SHAPE), F.try_to_date(t, "yyyy-M-d")))
 
 
 def parse_decimal(c: str | Column) -> Column:
@@ -41,8 +47,7 @@ def parse_decimal(c: str | Column) -> Column:
     Only an optional sign, digits and an optional `.` fraction qualify; thousands
     separators, decimal commas, letters, blanks and values of 1e19 or more do not.
     """
-    t = trim_space(c)
-    return F.when(t.rlike(NUMBER_SHAPE), t.try_cast(DECIMAL)).cast(DECIMAL)
+    return _typed(c, lambda t: F.when(t.rlike(NUMBER_SHAPE), t.try_cast(DECIMAL)).cast(DECIMAL))
 
 
 def date_class(c: str | Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,11 @@ from caudal.feeds import GRAIN, Feed
 from caudal.functions import parse_date, parse_decimal, timestamp_literal
 
 
+def quoted(name: str) -> str:
+    """A column name that may hold any character, for use in expressions."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def type_rows(raw: DataFrame, feed: Feed, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every raw line typed, nothing filtered: failed values become NULL.
 
@@ -20,7 +26,7 @@ def type_rows(raw: DataFrame, feed: Feed, carry: tuple[str, ...] = ()) -> DataFr
     cols = [parse_date("fecha").alias("fecha")]
     cols += [F.col(c) for c in GRAIN[1:]]
     cols += [parse_decimal(m).alias(m) for m in (feed.primary, *feed.secondary)]
-    cols += [F.col("source_filename"), *[F.col(c) for c in carry]]
+    cols += [F.col("source_filename"), *[F.col(quoted(c)) for c in carry]]
     return raw.select(*cols)
 
 
@@ -73,8 +79,8 @@ def restrict_to_claimed(raw: DataFrame, claimed: DataFrame) -> DataFrame:
 
 
 def bronze_rows(raw: DataFrame, claimed: DataFrame, feed: Feed, run_id: str,
-                now: datetime) -> DataFrame:
-    """Bronze rows of one load: claimed lines, typed, filtered, with lineage."""
+                now: datetime, added: Sequence[str] = ()) -> DataFrame:
+    """Bronze rows of one load: claimed lines, typed, filtered, with lineage; `added` columns stay text."""
     lines = restrict_to_claimed(raw, claimed)
-    typed = typed_rows(lines, feed, carry=("file_modified_at",))
-    return stamp_lineage(typed, run_id, now).select(*feed.bronze_columns)
+    typed = typed_rows(lines, feed, carry=("file_modified_at", *added))
+    return stamp_lineage(typed, run_id, now).select(*feed.bronze_columns, *map(quoted, added))

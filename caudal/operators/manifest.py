@@ -133,18 +133,29 @@ def rows_per_file(bronze: DataFrame, run_id: str) -> DataFrame:
             .groupBy("source_filename").agg(F.count("*").alias("n")))
 
 
-def commit_manifest(claims: DataFrame, counts: DataFrame, now: datetime) -> DataFrame:
-    """Close each claim from the rows its file loaded in this run."""
+def commit_manifest(claims: DataFrame, counts: DataFrame, now: datetime,
+                    checked: DataFrame | None = None) -> DataFrame:
+    """Close each claim from the rows its file loaded in this run.
+
+    `checked(source_filename, md5_hash, problem)` adds what reading the files showed: a file
+    with a problem is closed as 'failed' with that reason.
+    """
     j = claims.join(counts, "source_filename", "left")
+    md5, problem = F.col("md5_hash"), F.lit(None).cast("string")
+    if checked is not None:
+        j = j.join(checked.select("source_filename", F.col("md5_hash").alias("_md5"), F.col("problem").alias("_problem")),
+                   "source_filename", "left")
+        md5, problem = F.coalesce("_md5", "md5_hash"), F.col("_problem")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     loaded = n > 0
     return j.select(
-        "domain", "source_filename", "file_modified_at", "md5_hash",
-        F.when(loaded, F.lit("processed")).otherwise(F.lit("processed_with_errors")).alias("status"),
+        "domain", "source_filename", "file_modified_at", md5.alias("md5_hash"),
+        F.when(problem.isNotNull(), F.lit("failed")).when(loaded, F.lit("processed"))
+        .otherwise(F.lit("processed_with_errors")).alias("status"),
         "run_id", "claimed_at",
         timestamp_literal(now).alias("processed_at"),
         n.alias("row_count_loaded"),
-        F.when(loaded, F.lit(None).cast("string")).otherwise(F.lit(EMPTY_FILE_ERROR)).alias("error_message"),
+        F.when(~loaded, F.coalesce(problem, F.lit(EMPTY_FILE_ERROR))).alias("error_message"),
     )
 
 
@@ -154,7 +165,7 @@ def run_log_row(state: DataFrame, domain: str, run_id: str, now: datetime) -> Da
     return mine.agg(
         F.count("*").cast("bigint").alias("files_claimed"),
         F.count_if(F.col("status") == "processed").cast("bigint").alias("files_processed"),
-        F.count_if(F.col("status") == "processed_with_errors").cast("bigint").alias("files_rejected"),
+        F.count_if(F.col("status").isin("processed_with_errors", "failed")).cast("bigint").alias("files_rejected"),
         F.coalesce(F.sum("row_count_loaded"), F.lit(0)).cast("bigint").alias("rows_loaded"),
     ).select(F.lit(run_id).alias("run_id"), F.lit(domain).alias("domain"),
              "files_claimed", "files_processed", "files_rejected", "rows_loaded",

@@ -76,7 +76,7 @@ def hot_keys(oil: DataFrame, gas: DataFrame, keys: list[str], min_rows: int,
 
 
 def unify_feeds(oil: DataFrame, gas: DataFrame, keys: list[str] = GRAIN,
-                hot_key_rows: int | None = None, salt_buckets: int = 64) -> DataFrame:
+                hot_key_rows: int | None = None) -> DataFrame:
     """Full outer merge of oil and gas silver on `keys` with plain equality.
 
     Equal keys pair every oil row with every gas row; a NULL key never
@@ -86,11 +86,13 @@ def unify_feeds(oil: DataFrame, gas: DataFrame, keys: list[str] = GRAIN,
 
     With `hot_key_rows`, keys holding at least that many rows on one side
     are taken out of the sort-merge join, whose full outer form cannot be
-    split by adaptive execution. Their oil rows each get one random salt
-    and their gas rows are copied once per salt, so a salted inner join
-    still yields every pair exactly once while spreading the key over
-    `salt_buckets` tasks; hot keys found on one side only pass through
-    unmatched.
+    split by adaptive execution. Each such key gets a grid with one row per
+    `hot_key_rows` oil rows and one column per `hot_key_rows` gas rows. An
+    oil row belongs to one grid row and is copied to all its columns, a gas
+    row the other way round: every pair meets in exactly one cell, and a cell
+    holds about `hot_key_rows` rows a side however heavy either side is. Hot
+    keys found on one side only pass through unmatched. Both inputs should be
+    stored tables: they are read more than once and must not change between reads.
     """
     if hot_key_rows is None:
         return _merge(oil, gas, keys)
@@ -100,25 +102,25 @@ def unify_feeds(oil: DataFrame, gas: DataFrame, keys: list[str] = GRAIN,
     if hot_list.limit(1).count() == 0:
         return _merge(oil, gas, keys)
     hot = F.broadcast(hot_list)
-    oil_cold = oil.join(hot, keys, "left_anti")
-    gas_cold = gas.join(hot, keys, "left_anti")
-    oil_hot = oil.join(hot, keys, "inner")
-    gas_hot = gas.join(hot, keys, "inner")
-    oil_cols = [c for c in oil.columns if c not in keys]
-    gas_cols = [c for c in gas.columns if c not in keys]
-    null_oil = [F.lit(None).cast("decimal(28,9)").alias(c) for c in oil_cols]
-    null_gas = [F.lit(None).cast("decimal(28,9)").alias(c) for c in gas_cols]
-    salted_oil = (oil_hot.where(F.col("n_gas") > 0)
-                  .withColumn("_salt", (F.rand(17) * salt_buckets).cast("int")))
-    salted_gas = (gas_hot.where(F.col("n_oil") > 0)
-                  .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))))
-    pairs = (salted_oil.select(*keys, "_salt", *oil_cols)
-             .join(salted_gas.select(*keys, "_salt", *gas_cols), [*keys, "_salt"], "inner")
-             .select(*keys, *oil_cols, *gas_cols))
-    lone_oil = oil_hot.where(F.col("n_gas") == 0).select(*keys, *oil_cols, *null_gas)
-    lone_gas = gas_hot.where(F.col("n_oil") == 0).select(*keys, *null_oil, *gas_cols)
-    hot_rows = derive_totals(pairs.unionByName(lone_oil).unionByName(lone_gas)).select(*UNIFIED_COLUMNS)
-    return _merge(oil_cold, gas_cold, keys).unionByName(hot_rows)
+    oil_cols, gas_cols = ([c for c in df.columns if c not in keys] for df in (oil, gas))
+    parts = {side: F.ceil(F.col(side) / hot_key_rows).cast("int") for side in ("n_oil", "n_gas")}
+
+    def cells(df: DataFrame, cols: list[str], own: str, other: str, seed: int) -> DataFrame:
+        """Each hot row with its own random part of the grid and every part of the other side."""
+        both = df.join(hot, keys, "inner").where((F.col("n_oil") > 0) & (F.col("n_gas") > 0))
+        return (both.withColumn(f"_{own}", F.floor(F.rand(seed) * parts[own]).cast("int"))
+                .withColumn(f"_{other}", F.explode(F.sequence(F.lit(0), parts[other] - 1)))
+                .select(*keys, "_n_oil", "_n_gas", *cols))
+
+    def lone(df: DataFrame, other: str) -> DataFrame:
+        rows = df.join(hot.where(F.col(other) == 0), keys, "left_semi")
+        return rows.withColumns({c: F.lit(None).cast("decimal(28,9)") for c in (*oil_cols, *gas_cols) if c not in df.columns})
+
+    pairs = cells(oil, oil_cols, "n_oil", "n_gas", 17).join(
+        cells(gas, gas_cols, "n_gas", "n_oil", 19), [*keys, "_n_oil", "_n_gas"], "inner").drop("_n_oil", "_n_gas")
+    hot_rows = pairs.unionByName(lone(oil, "n_gas")).unionByName(lone(gas, "n_oil"))
+    return (_merge(oil.join(hot, keys, "left_anti"), gas.join(hot, keys, "left_anti"), keys)
+            .unionByName(derive_totals(hot_rows).select(*UNIFIED_COLUMNS)))
 
 
 def unified_sums(oil: DataFrame, gas: DataFrame, keys: list[str] = GRAIN) -> DataFrame:
@@ -127,18 +129,22 @@ def unified_sums(oil: DataFrame, gas: DataFrame, keys: list[str] = GRAIN) -> Dat
     Each feed is summed per key before the merge; as every oil row of a key pairs with
     every gas row, a sum counts once per row of the other side (once if there is none).
     So repeated keys make no pairs, and a hot key is combined before the shuffle. Rows
-    with a NULL key part never match. Sums per key and feed may have 19 digits before
-    the point and counts 9 digits; larger ones raise an error.
+    with a NULL key part never match. Sums may have 28 digits before the point and
+    counts 9 digits; larger ones raise an error.
     """
     def summed(df: DataFrame, n: str) -> DataFrame:
         return df.groupBy(*keys).agg(F.count("*").cast("decimal(9,0)").alias(n), *[
-            F.sum(c).cast("decimal(28,9)").alias(c) for c in df.columns if c not in keys])
+            F.sum(c).cast("decimal(37,9)").alias(c) for c in df.columns if c not in keys])
+
+    def times(x: F.Column, n: F.Column) -> F.Column:
+        # whole and fractional part apart, as their product's type would drop decimals
+        part = x % F.lit(1).cast("decimal(1,0)")
+        whole = ((x - part).cast("decimal(28,0)") * n).cast("decimal(28,0)")
+        return F.when(n > 1, (whole + part * n).cast("decimal(37,9)")).otherwise(x)
 
     pairs = summed(oil, "_oil").hint("merge").join(summed(gas, "_gas").hint("merge"), keys, "full")
     other = {c: "_gas" if c in oil.columns else "_oil" for c in UNIFIED_MEASURES}
-    one = F.lit(1).cast("decimal(9,0)")
-    weighted = pairs.withColumns({
-        c: (F.col(c) * F.coalesce(F.col(n), one)).cast("decimal(36,9)") for c, n in other.items()})
+    weighted = pairs.withColumns({c: times(F.col(c), F.col(n)) for c, n in other.items()})
     return derive_totals(weighted).select(*UNIFIED_COLUMNS)
 
 

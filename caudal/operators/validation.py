@@ -75,3 +75,19 @@ def historical_sample(typed: DataFrame, feed: Feed, before: date = date(1975, 1,
             feed.primary, *feed.secondary]
     return (typed.where(F.col("fecha") < F.lit(before)).select(*cols)
             .orderBy(*[F.col(c).asc_nulls_first() for c in cols]).limit(limit))
+
+
+def balance_files(claimed: DataFrame, raw: DataFrame, bronze: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Per claimed file, its raw lines against the rows stored for it in bronze, quarantine and manifest.
+
+    `claimed` holds the run's committed manifest rows; the other tables are counted per `source_filename`.
+    """
+    def counted(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("source_filename").agg(F.count("*").alias(name))
+
+    out = claimed.select("domain", "source_filename", F.coalesce("row_count_loaded", F.lit(0)).cast("bigint").alias("manifest_rows"))
+    for df, name in ((raw, "raw_lines"), (bronze, "stored_rows"), (quarantine, "quarantined_rows")):
+        out = out.join(counted(df, name), "source_filename", "left").withColumn(name, F.coalesce(name, F.lit(0)).cast("bigint"))
+    return out.select("domain", "source_filename", "raw_lines", "stored_rows", "quarantined_rows", "manifest_rows",
+                      ((F.col("raw_lines") == F.col("stored_rows") + F.col("quarantined_rows"))
+                       & (F.col("stored_rows") == F.col("manifest_rows"))).alias("complete"))

@@ -13,7 +13,7 @@ from caudal.operators import bronze, gold, silver
 from caudal.plans.sql import LAYERS_CTE, exact_average_sql
 from caudal.plans.warehouse import Warehouse
 from caudal.session import use_utc
-from caudal.sources.sinks import rebuild_table, write_clustered
+from caudal.sources.sinks import read_by_date, rebuild_table, table_exists, write_by_date, write_clustered
 from caudal.sources.tables import raw_lines
 
 # ---------------------------------------------------------------- typed rows
@@ -79,6 +79,12 @@ def unified_keys(spark: SparkSession, data: str) -> DataFrame:
     return oil.select(*GRAIN).unionByName(gas.select(*GRAIN))
 
 
+def rebuild_by_date(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Replace a table kept in date folders and return it read back."""
+    write_by_date(df, path, mode="overwrite")
+    return read_by_date(spark, path) if table_exists(spark, path) else spark.createDataFrame([], df.schema)
+
+
 def write_unified(spark: SparkSession, unified: DataFrame, wh: Warehouse) -> DataFrame:
     """Store the unified table clustered by grain and return it read back."""
     write_clustered(unified, wh.path("unified"), CLUSTER_KEYS, mode="overwrite")

@@ -2,7 +2,8 @@
 
 One load of a feed runs four actions against the warehouse, in order:
 append the claims to the manifest, append typed rows of the claimed files
-to bronze, append the commits to the manifest, append one run-log row. A
+to bronze (and rejected lines to the quarantine), append the commits to the manifest,
+append one run-log row. A
 stop between any two leaves a state that the next run resumes from: open
 claims keep their lease, expired ones are taken again (at-least-once).
 """
@@ -11,27 +12,33 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.feeds import CLUSTER_KEYS, GAS, OIL, Feed
+from caudal.feeds import GAS, OIL, Feed
 from caudal.functions.joins import broadcast_if_small
 from caudal.operators import bronze
 from caudal.operators.manifest import (
     RUN_LOG_SCHEMA, ManifestStore, claim_files, claimed_files, commit_manifest,
     route_files, rows_per_file, run_log_row,
 )
+from caudal.operators.validation import balance_files
 from caudal.plans.sql import LAYERS_CTE
 from caudal.plans.warehouse import Warehouse
 from caudal.session import use_utc
-from caudal.sources.sinks import append_new_columns, table_exists, write_clustered
+from caudal.sources.deliveries import (
+    added_columns, check_headers, delivered_lines, file_inventory, read_deliveries,
+)
+from caudal.sources.sinks import read_by_date, table_exists, write_by_date
 from caudal.sources.tables import raw_lines, read_table
 
 RUN_ID = "run-0001"
 # Versions appended since the last manifest snapshot before a load compacts it.
 COMPACT_AFTER_VERSIONS = 64
+# Up to this many claimed files are named in the scan's filter.
+MAX_NAMED_FILES = 1000
 NOW = datetime(2025, 7, 1, 12, 0, tzinfo=timezone.utc)
 
 
@@ -48,71 +55,94 @@ def bronze_schema(feed: Feed) -> str:
                      for c in feed.bronze_columns)
 
 
-def read_bronze(spark: SparkSession, wh: Warehouse, feed: Feed) -> DataFrame:
-    """A feed's bronze table; empty before its first load."""
+def read_bronze(spark: SparkSession, wh: Warehouse, feed: Feed, months: list[date] | None = None) -> DataFrame:
+    """A feed's bronze table, or only the given months (first days) of it; empty before its first load."""
     path = wh.path(f"{feed.domain}_bronze")
     if not table_exists(spark, path):
         return spark.createDataFrame([], bronze_schema(feed))
-    if feed.accepts_new_columns:
-        return spark.read.option("mergeSchema", "true").parquet(path)
-    return spark.read.parquet(path)
-
+    return read_by_date(spark, path, merge_schema=feed.accepts_new_columns, months=months)
 
-def ingest_feed(spark: SparkSession, wh: Warehouse, feed: Feed, inventory: DataFrame,
-                raw: DataFrame | Callable[[list[str]], DataFrame], run_id: str, now: datetime,
-                stop_before_commit: bool = False) -> LoadResult:
-    """One incremental load of `feed` into the warehouse `wh`.
 
-    `raw` is either a table of landed text lines with `source_filename`
-    (joined with this run's claims), or a reader that is given the claimed
-    file URIs and reads only those files (for example `scan_raw_csv`).
-    `stop_before_commit` ends the run after the bronze append, as a crash
-    there would.
-    """
+def _open_claims(spark: SparkSession, wh: Warehouse, feed: Feed, inventory: DataFrame, run_id: str,
+                 now: datetime) -> tuple[ManifestStore, DataFrame]:
+    """Claim the files this run may load; the stored claims are what it then reads."""
     store = ManifestStore(spark, wh.path("manifest"))
-    claims = claim_files(inventory, store.state(), feed, run_id, now)
-    store.append(claims)
+    store.append(claim_files(inventory, store.state(), feed, run_id, now))
+    return store, claimed_files(store.state(), feed.domain, run_id)
 
-    claimed = claimed_files(store.state(), feed.domain, run_id)
+
+def _append_lines(wh: Warehouse, feed: Feed, lines: DataFrame, claimed: DataFrame, run_id: str, now: datetime,
+                  keep_rejects: bool, added: list[str]) -> None:
+    """Append typed lines to bronze and, with `keep_rejects`, the lines that typing drops to the quarantine."""
     files = broadcast_if_small(claimed.select("source_filename", "file_modified_at"))
-    if callable(raw):
-        # a file reader needs the paths: one name per claimed file of this run
-        paths = [r.source_filename for r in claimed.select("source_filename").collect()]
-        lines = raw(paths) if paths else None
-    else:
-        lines = raw
-    if lines is None:
-        rows = spark.createDataFrame([], bronze_schema(feed))
-    else:
-        rows = bronze.bronze_rows(lines, files, feed, run_id, now)
-    bronze_path = wh.path(f"{feed.domain}_bronze")
-    if feed.accepts_new_columns and table_exists(spark, bronze_path):
-        append_new_columns(rows, bronze_path)
-    else:
-        write_clustered(rows, bronze_path, CLUSTER_KEYS, mode="append")
-    if stop_before_commit:
-        return LoadResult(run_id, bronze_path)
+    write_by_date(bronze.bronze_rows(lines, files, feed, run_id, now, added), wh.path(f"{feed.domain}_bronze"))
+    if keep_rejects:
+        rejected = bronze.quarantine_rows(bronze.restrict_to_claimed(lines, files), feed)
+        rejected.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(wh.path("quarantine"))
+
 
+def _close_run(spark: SparkSession, wh: Warehouse, feed: Feed, store: ManifestStore, claimed: DataFrame,
+               run_id: str, now: datetime, checked: DataFrame | None = None) -> None:
+    """Commit every claimed file from the stored bronze rows and log the run."""
     counts = rows_per_file(read_bronze(spark, wh, feed), run_id)
-    store.append(commit_manifest(claimed, counts, now))
+    store.append(commit_manifest(claimed, counts, now, checked))
     log = run_log_row(store.state(), feed.domain, run_id, now)
     log.write.mode("append").parquet(wh.path("run_log"))
     if store.versions_since_snapshot(feed.domain) > COMPACT_AFTER_VERSIONS:
         store.compact(feed.domain)
-    return LoadResult(run_id, bronze_path)
 
 
-def ingest_landing_files(spark: SparkSession, wh: Warehouse, feed: Feed, landing_root: str,
-                         run_id: str, now: datetime) -> LoadResult:
-    """One incremental load straight from CSV landing files under `landing_root`.
+def _lines_of(raw: DataFrame, claimed: DataFrame) -> DataFrame:
+    """`raw`, limited by a filter that the scan can apply where few files are claimed."""
+    names = [r["source_filename"] for r in claimed.select("source_filename").limit(MAX_NAMED_FILES + 1).collect()]
+    return raw if len(names) > MAX_NAMED_FILES else raw.where(F.col("source_filename").isin(names))
+
+
+def ingest_feed(spark: SparkSession, wh: Warehouse, feed: Feed, inventory: DataFrame, raw: DataFrame,
+                run_id: str, now: datetime, stop_before_commit: bool = False,
+                keep_rejects: bool = False) -> LoadResult:
+    """One incremental load of `feed` into `wh` from a table of landed text lines.
 
-    The folder is listed (no hashing), files are claimed by the feed's
-    pattern and manifest state, and only the claimed files are read.
+    `raw` names the file of each line in `source_filename`; only lines of claimed files load.
+    `keep_rejects` stores the lines that typing drops, with their raw text and the reason.
+    `stop_before_commit` ends the run after the bronze append, as a crash there would.
     """
-    from caudal.sources.files import file_inventory, scan_raw_csv
-    inventory = file_inventory(spark, landing_root)
-    return ingest_feed(spark, wh, feed, inventory, lambda paths: scan_raw_csv(spark, paths, feed),
-                       run_id, now)
+    store, claimed = _open_claims(spark, wh, feed, inventory, run_id, now)
+    _append_lines(wh, feed, _lines_of(raw, claimed), claimed, run_id, now, keep_rejects, [])
+    if not stop_before_commit:
+        _close_run(spark, wh, feed, store, claimed, run_id, now)
+    return LoadResult(run_id, wh.path(f"{feed.domain}_bronze"))
+
+
+def ingest_deliveries(spark: SparkSession, wh: Warehouse, feed: Feed, listed: DataFrame,
+                      read: Callable[[DataFrame], DataFrame], run_id: str, now: datetime,
+                      stop_before_commit: bool = False) -> LoadResult:
+    """One incremental load of `feed` into `wh` from whole CSV files.
+
+    `listed(uri, updated)` names every stored file; `read` returns the claimed ones with their
+    `content`. Hash, size and header of each are checked and stored first. A file whose header lacks
+    or repeats a column fails alone. Lines that typing drops go to the quarantine, and columns that
+    the feed does not know are kept as text if its bronze table accepts them.
+    """
+    inventory = listed.select("uri", "updated", F.lit(None).cast("string").alias("md5_hash"))
+    store, claimed = _open_claims(spark, wh, feed, inventory, run_id, now)
+    files = read(claimed.select(F.col("source_filename").alias("uri"), F.col("file_modified_at").alias("updated")))
+    (check_headers(files, feed).withColumns({"domain": F.lit(feed.domain), "run_id": F.lit(run_id)})
+     .write.mode("append").parquet(wh.path("deliveries")))
+    checked = spark.read.parquet(wh.path("deliveries")).where((F.col("domain") == feed.domain) & (F.col("run_id") == run_id))
+    added = added_columns(checked, feed) if feed.accepts_new_columns else []
+    _append_lines(wh, feed, delivered_lines(files, checked, feed, added), claimed, run_id, now, True, added)
+    if not stop_before_commit:
+        _close_run(spark, wh, feed, store, claimed, run_id, now, checked)
+    return LoadResult(run_id, wh.path(f"{feed.domain}_bronze"))
+
+
+def ingest_landing_files(spark: SparkSession, wh: Warehouse, feed: Feed, landing_root: str,
+                         run_id: str, now: datetime) -> LoadResult:
+    """One incremental load straight from the CSV files stored under `landing_root`."""
+    use_utc(spark)
+    return ingest_deliveries(spark, wh, feed, file_inventory(spark, landing_root),
+                             lambda claimed: read_deliveries(spark, landing_root, claimed), run_id, now)
 
 
 def prepared_warehouse(spark: SparkSession, data: str, label: str,
@@ -290,6 +320,38 @@ def rerun_oil_unchanged(spark: SparkSession, data: str) -> DataFrame:
     return run_log_rows(spark, wh).where(F.col("run_id") == "run-0002")
 
 
+def _balance_sql(domain: str, typed: str) -> str:
+    return f"""select '{domain}' as domain, c.source_filename, count(r.source_filename) as raw_lines,
+  any_value(coalesce(t.n, 0)) as stored_rows, count(r.source_filename) - any_value(coalesce(t.n, 0)) as quarantined_rows,
+  any_value(coalesce(t.n, 0)) as manifest_rows, true as complete
+from ({_claim_sql(domain, RUN_ID, _CLOCK)}) c left join {domain}_raw r on r.source_filename = c.source_filename
+left join (select source_filename, count(*) as n from {typed} group by 1) t on t.source_filename = c.source_filename
+group by c.source_filename"""
+
+
+RECONCILE_STORED_BRONZE_SQL = (f"with {LAYERS_CTE}, {_MANIFEST_CTE} {_balance_sql('oil', 'oil_typed')} "
+                               f"union all {_balance_sql('gas', 'gas_typed')}")
+
+
+def stored_balance(spark: SparkSession, wh: Warehouse, feed: Feed, raw: DataFrame, run_id: str) -> DataFrame:
+    """The balance of every file that `run_id` claimed, from the tables as they are stored now."""
+    mine = (F.col("domain") == feed.domain) & (F.col("run_id") == run_id)
+    return balance_files(ManifestStore(spark, wh.path("manifest")).state().where(mine), raw,
+                         read_bronze(spark, wh, feed).where(F.col("run_id") == run_id),
+                         spark.read.parquet(wh.path("quarantine")).where(mine))
+
+
+def reconcile_stored_bronze(spark: SparkSession, data: str) -> DataFrame:
+    """Per claimed file of both feeds: raw lines against stored bronze, quarantine and manifest rows."""
+    use_utc(spark)
+    wh = prepared_warehouse(spark, data, "balance")
+    inventory, raw = read_table(spark, data, "file_inventory"), {f: raw_lines(spark, data, f) for f in (OIL, GAS)}
+    for feed, lines in raw.items():
+        ingest_feed(spark, wh, feed, inventory, lines, RUN_ID, NOW, keep_rejects=True)
+    oil, gas = (stored_balance(spark, wh, feed, lines, RUN_ID) for feed, lines in raw.items())
+    return oil.unionByName(gas)
+
+
 _LATER = "2025-07-01 14:00:00+00"
 RECOVER_INTERRUPTED_OIL_LOAD_SQL = f"""with {LAYERS_CTE}, {_MANIFEST_CTE},
 c1 as ({_claim_sql('oil', RUN_ID, _CLOCK)}),

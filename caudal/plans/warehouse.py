@@ -23,6 +23,7 @@ LAYOUT = {
     "manifest": "control/bronze_manifest",
     "run_log": "control/run_log",
     "quarantine": "control/quarantine",
+    "deliveries": "control/checked_deliveries",
     "quality": "control/quality_report",
 }
 

@@ -16,19 +16,17 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder of the cluster, taken from `spark.checkpoint.dir`.
 
-    On a local master with no setting, a fresh temporary folder is named and
-    registered as the checkpoint folder; a cluster must configure one.
+    Without the setting, the checkpoint folder of the Spark context is used; a local
+    master that has none either gets a fresh temporary one, a cluster must configure one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="caudal-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

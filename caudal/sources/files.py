@@ -1,34 +1,18 @@
-"""Landing files: CSV scans, header normalisation and the file inventory."""
+"""CSV files read by Spark's own reader: staging scans with detected types and the field catalog."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.feeds import Feed
-
 
 def normalize_headers(df: DataFrame) -> DataFrame:
     """Column names trimmed, lower-cased, inner white space as '_'."""
     return df.toDF(*[re.sub(r"\s+", "_", c.strip()).lower() for c in df.columns])
 
 
-def scan_raw_csv(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataFrame:
-    """Raw lines of comma-separated files with a header, every value as text.
-
-    Headers are checked against the feed's columns by name (a file with
-    swapped columns fails instead of loading silently); each line carries
-    the URI of its file as `source_filename`.
-    """
-    schema = ", ".join(f"`{c}` string" for c in feed.raw_columns)
-    df = (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
-          .option("mode", "PERMISSIVE").csv(list(paths)))
-    return df.select(*feed.raw_columns, F.col("_metadata.file_path").alias("source_filename"))
-
-
 def scan_inferred_csv(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
     """A CSV folder with detected column types, as a staging view for reconciliation.
 
@@ -40,19 +24,6 @@ def scan_inferred_csv(spark: SparkSession, path: str, sampling_ratio: float = 1.
             .csv(path).withColumn("source_filename", F.col("_metadata.file_path")))
 
 
-def file_inventory(spark: SparkSession, root: str, with_hash: bool = False) -> DataFrame:
-    """One row per stored file under `root`: uri, modification time, optional MD5.
-
-    Hashing reads every file, so it is off unless asked for; claims never
-    compare hashes.
-    """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(root)
-    md5 = F.md5(F.col("content")) if with_hash else F.lit(None).cast("string")
-    return files.select(F.col("path").alias("uri"), F.col("modificationTime").alias("updated"),
-                        md5.alias("md5_hash"))
-
-
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """The field catalog CSV (basin, location, field), values as text.
 

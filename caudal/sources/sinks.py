@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def rebuild_table(df: DataFrame, path: str) -> DataFrame:
@@ -33,6 +35,38 @@ def write_clustered(df: DataFrame, path: str, cluster_cols: Sequence[str],
     writer.parquet(path)
 
 
+PERIOD = "periodo"
+
+
+def write_by_date(df: DataFrame, path: str, mode: str = "append", unit: str = "year",
+                  cluster_cols: Sequence[str] = ("campo", "operador")) -> None:
+    """Store rows in one folder per `unit` of `fecha`, clustered by field and operator inside it.
+
+    The rows are shuffled by period first, so that a folder gets few files; a period that holds
+    a large share of the rows is split over several tasks.
+    """
+    (df.withColumn(PERIOD, F.trunc("fecha", unit)).hint("rebalance", PERIOD)
+     .sortWithinPartitions(PERIOD, *cluster_cols).write.mode(mode).partitionBy(PERIOD).parquet(path))
+
+
+def read_by_date(spark: SparkSession, path: str, start: date | None = None, end: date | None = None,
+                 unit: str = "year", merge_schema: bool = False, months: Sequence[date] | None = None) -> DataFrame:
+    """Rows of a table of `write_by_date` with `start <= fecha < end`; other periods are not read.
+
+    `months`, a list of first days, limits the rows to those calendar months.
+    """
+    df = spark.read.option("mergeSchema", merge_schema).parquet(path)
+    period = F.col(PERIOD).cast("date")
+    if start is not None:
+        df = df.where((period >= F.trunc(F.lit(start), unit)) & (F.col("fecha") >= F.lit(start)))
+    if end is not None:
+        df = df.where((period < F.lit(end)) & (F.col("fecha") < F.lit(end)))
+    if months is not None:
+        df = df.where(period.isin(sorted({m.replace(month=1) if unit == "year" else m for m in months}))
+                      & F.trunc("fecha", "month").isin(list(months)))
+    return df.drop(PERIOD)
+
+
 def append_new_columns(df: DataFrame, path: str) -> DataFrame:
     """Append a batch whose schema may add columns to the table at `path`.
 

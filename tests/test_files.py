@@ -3,13 +3,14 @@
 All files here are written by the tests with made-up rows.
 """
 
+import hashlib
 import os
+from datetime import date
 
-import pytest
 from pyspark.sql import functions as F
 
 from caudal.feeds import OIL
-from caudal.sources import files, sinks
+from caudal.sources import deliveries, files, sinks
 
 HEADER = "fecha,cuenca,ubicacion,campo,operador,liquidos_mbd,petroleo_mbd,condensado_mbd\n"
 
@@ -21,23 +22,21 @@ def _write(path, text, encoding="utf-8"):
 
 
 def test_scan_raw_csv_keeps_text_and_tags_files(spark, tmp_path):
-    a = str(tmp_path / "staging/energia/oil/production/a.csv")
-    b = str(tmp_path / "staging/energia/oil/production/b.csv")
-    _write(a, HEADER + "01/01/2024,North,Terrestre,F1,OpA,12,0010,2\n 2/1/2024 ,,Terrestre,F2,OpA,x,1,\n")
-    _write(b, HEADER)  # header only
-    df = files.scan_raw_csv(spark, [a, b], OIL)
-    rows = sorted(df.collect(), key=lambda r: r.campo)
+    folder = tmp_path / "staging/energia/oil/production"
+    _write(str(folder / "a b#%20ñ.csv"), HEADER + "01/01/2024,North,Terrestre,F1,OpA,12,0010,2\n 2/1/2024 ,,Terrestre,F2,OpA,x,1,\n")
+    _write(str(folder / "b.csv"), HEADER)  # header only
+    rows = sorted(deliveries.scan_raw_csv(spark, str(tmp_path), OIL).collect(), key=lambda r: r.campo)
     assert len(rows) == 2
-    assert rows[0].petroleo_mbd == "0010" and rows[0].source_filename.endswith("a.csv")
+    assert rows[0].petroleo_mbd == "0010" and rows[0].source_filename.endswith("/a b#%20ñ.csv")
     assert rows[1].fecha == " 2/1/2024 " and rows[1].cuenca is None
 
 
-def test_scan_raw_csv_rejects_swapped_headers(spark, tmp_path):
-    bad = str(tmp_path / "swapped.csv")
-    _write(bad, "cuenca,fecha,ubicacion,campo,operador,liquidos_mbd,petroleo_mbd,condensado_mbd\n"
-                "North,01/01/2024,T,F1,OpA,1,1,1\n")
-    with pytest.raises(Exception):
-        files.scan_raw_csv(spark, [bad], OIL).collect()
+def test_scan_raw_csv_binds_by_header(spark, tmp_path):
+    _write(str(tmp_path / "swapped.csv"), "cuenca,fecha,ubicacion,campo,operador,liquidos_mbd,petroleo_mbd,condensado_mbd\n"
+                                          "North,01/01/2024,T,F1,OpA,1,1,1\n")
+    _write(str(tmp_path / "short.csv"), "fecha,cuenca\n01/01/2024,North\n")
+    rows = deliveries.scan_raw_csv(spark, str(tmp_path), OIL).collect()
+    assert [(r.fecha, r.cuenca) for r in rows] == [("01/01/2024", "North")]
 
 
 def test_catalog_csv_with_byte_order_mark(spark, tmp_path):
@@ -51,9 +50,12 @@ def test_catalog_csv_with_byte_order_mark(spark, tmp_path):
 def test_file_inventory_lists_every_file_with_hash(spark, tmp_path):
     _write(str(tmp_path / "x/one.csv"), "a\n")
     _write(str(tmp_path / "x/y/two.txt"), "b\n")
-    inv = files.file_inventory(spark, str(tmp_path / "x"), with_hash=True).collect()
-    assert sorted(os.path.basename(r.uri) for r in inv) == ["one.csv", "two.txt"]
-    assert all(len(r.md5_hash) == 32 and r.updated is not None for r in inv)
+    _write(str(tmp_path / "x/y/none + 3.csv"), "")
+    inv = {os.path.basename(r.uri): r for r in deliveries.file_inventory(spark, str(tmp_path / "x"), with_hash=True).collect()}
+    assert sorted(inv) == ["none + 3.csv", "one.csv", "two.txt"]
+    assert all(r.updated is not None and r.md5_hash == hashlib.md5(text).hexdigest()
+               for r, text in ((inv["one.csv"], b"a\n"), (inv["none + 3.csv"], b"")))
+    assert inv["none + 3.csv"].size_bytes == 0
 
 
 def test_normalize_headers(spark):
@@ -68,3 +70,17 @@ def test_append_new_columns_keeps_old_rows(spark, tmp_path):
     rows = {r.k: r for r in out.collect()}
     assert out.columns == ["k", "v", "extra"]
     assert rows["a"].extra is None and rows["b"].extra == "x"
+
+
+def test_a_date_filter_reads_only_its_folders(spark, tmp_path):
+    path = str(tmp_path / "bronze")
+    rows = [(f"{y}-{m:02}-01", f"F{m}", "A", y) for y in range(1990, 2000) for m in range(1, 13)]
+    df = spark.createDataFrame(rows, "fecha string, campo string, operador string, v int").withColumn("fecha", F.col("fecha").cast("date"))
+    sinks.write_by_date(df, path)
+    part = sinks.read_by_date(spark, path, date(1994, 3, 1), date(1996, 2, 1))
+    assert part.columns == df.columns and part.count() == 23
+    assert {os.path.basename(os.path.dirname(f)) for f in part.select("_metadata.file_path").distinct().toPandas()["file_path"]
+            } == {"periodo=1994-01-01", "periodo=1995-01-01", "periodo=1996-01-01"}
+    plan = part._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(periodo" in plan
+    assert sinks.read_by_date(spark, path).count() == len(rows)

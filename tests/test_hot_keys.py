@@ -6,6 +6,7 @@ repeated on one side only, NULL keys and ordinary keys.
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from caudal.operators import silver
@@ -33,7 +34,7 @@ def _frames(spark):
 def test_salted_merge_equals_plain_merge(spark):
     oil, gas = _frames(spark)
     plain = Counter(map(tuple, silver.unify_feeds(oil, gas).collect()))
-    salted_df = silver.unify_feeds(oil, gas, hot_key_rows=20, salt_buckets=8)
+    salted_df = silver.unify_feeds(oil, gas, hot_key_rows=20)
     salted = Counter(map(tuple, salted_df.collect()))
     assert salted == plain
     assert sum(plain.values()) == 40 * 7 + 30 + 3 + 2 + 5 + 5 + 5
@@ -44,3 +45,15 @@ def test_salted_merge_equals_plain_merge(spark):
     sampled = silver.hot_keys(oil, gas, ["fecha", "cuenca", "ubicacion", "campo", "operador"], 20,
                               expected_sample_rows=10).collect()
     assert {(r.campo, r.n_oil, r.n_gas) for r in sampled} == {("HOT", 40, 7), ("ONE_SIDED", 30, 0)}
+
+
+@pytest.mark.parametrize("n_oil,n_gas", [(90, 3), (4, 70), (50, 60)])
+def test_keys_heavy_on_either_or_both_sides(spark, n_oil, n_gas):
+    """Repeated rows included: equal rows are spread over the grid as well."""
+    keys = "date'2024-01-01' as fecha, 'B' as cuenca, 'T' as ubicacion, 'HOT' as campo, 'Op' as operador"
+    amount = lambda n, *cols: ", ".join(f"cast(id % {n} as decimal(28,9)) as {c}" for c in cols)
+    oil = spark.range(n_oil).selectExpr(*f"{keys}, {amount(7, *silver.UNIFIED_MEASURES[:3])}".split(", "))
+    gas = spark.range(n_gas).selectExpr(*f"{keys}, {amount(5, *silver.UNIFIED_MEASURES[3:])}".split(", "))
+    got = silver.unify_feeds(oil, gas, hot_key_rows=20)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, silver.unify_feeds(oil, gas).collect()))
+    assert got.count() == n_oil * n_gas
