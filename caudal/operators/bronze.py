@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from caudal.feeds import GRAIN, Feed
 from caudal.functions import parse_date, parse_decimal, timestamp_literal
+from caudal.functions.joins import broadcast_if_small
 
 
 def quoted(name: str) -> str:
@@ -84,3 +85,11 @@ def bronze_rows(raw: DataFrame, claimed: DataFrame, feed: Feed, run_id: str,
     lines = restrict_to_claimed(raw, claimed)
     typed = typed_rows(lines, feed, carry=("file_modified_at", *added))
     return stamp_lineage(typed, run_id, now).select(*feed.bronze_columns, *map(quoted, added))
+
+
+def newest_loads(bronze: DataFrame) -> DataFrame:
+    """The rows of each file's newest load; a file that was sent again, or loaded again after a stop, counts once."""
+    load = F.struct("ingestion_timestamp_utc", "run_id")
+    newest = bronze.groupBy(F.col("source_filename").alias("_file")).agg(F.max(load).alias("_load"))
+    return (bronze.join(broadcast_if_small(newest), (F.col("source_filename") == F.col("_file")) & (load == F.col("_load")))
+            .select(*bronze.columns))

@@ -31,7 +31,8 @@ select vintage, year(fecha)::bigint as anio, sum(petroleo_mbd)::decimal(38,9) as
 from ranked where rn = 1 group by all"""
 
 
-def _listed_files(spark: SparkSession, data: str) -> DataFrame:
+def listed_files(spark: SparkSession, data: str) -> DataFrame:
+    """Every listed file with its time of delivery."""
     return read_table(spark, data, "file_inventory").select(
         F.col("uri").alias("source_filename"), F.col("updated").alias("file_modified_at"))
 
@@ -39,7 +40,7 @@ def _listed_files(spark: SparkSession, data: str) -> DataFrame:
 def annual_oil_by_vintage(spark: SparkSession, data: str) -> DataFrame:
     """Each year's oil as it was known at the end of every month of deliveries."""
     use_utc(spark)
-    lines = bronze.restrict_to_claimed(raw_lines(spark, data, OIL), broadcast_if_small(_listed_files(spark, data)))
+    lines = bronze.restrict_to_claimed(raw_lines(spark, data, OIL), broadcast_if_small(listed_files(spark, data)))
     return annual_by_vintage(bronze.typed_rows(lines, OIL, carry=("file_modified_at",)), OIL)
 
 
@@ -106,7 +107,7 @@ def update_months(spark: SparkSession, wh: Warehouse, run_id: str) -> DataFrame:
 def restated_monthly_figures(spark: SparkSession, data: str) -> DataFrame:
     """Monthly figures that are new or differ after a month of deliveries, from a stored table brought up to date."""
     use_utc(spark)
-    wh, files = Warehouse.fresh(spark, "restated"), _listed_files(spark, data)
+    wh, files = Warehouse.fresh(spark, "restated"), listed_files(spark, data)
     published = datetime(2025, 6, 1, 12, tzinfo=timezone.utc)
     late = F.col("file_modified_at") > timestamp_literal(published)
     for feed in FEEDS.values():

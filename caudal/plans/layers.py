@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caudal.feeds import CLUSTER_KEYS, GAS, GRAIN, OIL
+from caudal.feeds import CLUSTER_KEYS, GAS, GRAIN, HOT_KEY_ROWS, OIL
 from caudal.operators import bronze, gold, silver
 from caudal.plans.sql import LAYERS_CTE, exact_average_sql
 from caudal.plans.warehouse import Warehouse
@@ -85,6 +85,14 @@ def rebuild_by_date(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return read_by_date(spark, path) if table_exists(spark, path) else spark.createDataFrame([], df.schema)
 
 
+def rebuild_unified(spark: SparkSession, wh: Warehouse, bronze_rows: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Rebuild silver of both feeds and the unified table from bronze rows; return the stored tables."""
+    tables = {f"{f.domain}_silver": rebuild_by_date(spark, silver.silver_feed(bronze_rows[f.domain], f), wh.path(f"{f.domain}_silver"))
+              for f in (OIL, GAS)}
+    merged = silver.unify_feeds(tables["oil_silver"], tables["gas_silver"], hot_key_rows=HOT_KEY_ROWS)
+    return tables | {"unified": rebuild_by_date(spark, merged, wh.path("unified"))}
+
+
 def write_unified(spark: SparkSession, unified: DataFrame, wh: Warehouse) -> DataFrame:
     """Store the unified table clustered by grain and return it read back."""
     write_clustered(unified, wh.path("unified"), CLUSTER_KEYS, mode="overwrite")

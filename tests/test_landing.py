@@ -7,14 +7,15 @@ import os
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from caudal.feeds import FEEDS, OIL
 from caudal.operators.manifest import ManifestStore
-from caudal.plans import landing, loads
+from caudal.plans import landing, layers, loads
 from caudal.plans.warehouse import Warehouse
-from tests.helpers import data_dir, duck_rows
+from tests.helpers import data_dir, duck_rows, normalized
 
 
 def _parsed(content, feed):
@@ -73,6 +74,37 @@ def test_receipts_of_landed_files(spark, expected):
     assert {r.outcome for r in got.values()} == {"not_routed", "not_claimed", "failed", "processed", "processed_with_errors"}
 
 
+def test_refresh_replaces_files_that_were_sent_again(spark, expected, tmp_path):
+    """Equal to the monthly summary of raw tables in which loaded files took the place of their earlier lines."""
+    root = data_dir("odd")
+    for feed in FEEDS.values():
+        kind = ", ".join(f"{c} string" for c in (*feed.raw_columns, "source_filename"))
+        lines = [(*[r[c] for c in feed.raw_columns], u) for u, (f, _, _, rows) in expected.items() if f is feed for r in rows]
+        loaded = {row[-1] for row in lines}
+        raw = spark.read.parquet(f"{root}/{feed.domain}_raw.parquet")
+        assert raw.where(F.col("source_filename").isin(loaded)).count()
+        (raw.where(~F.col("source_filename").isin(loaded)).unionByName(spark.createDataFrame(lines, kind))
+         .coalesce(1).write.parquet(str(tmp_path / f"{feed.domain}")))
+        os.rename(next((tmp_path / feed.domain).glob("*.parquet")), tmp_path / f"{feed.domain}_raw.parquet")
+    want = _duck_rows_over(layers.BUILD_MONTHLY_SUMMARY_SQL, tmp_path)
+    assert normalized(landing.refresh_from_landing_files(spark, root).collect()) == normalized(want)
+
+    # a load that stops before its commit and is repeated after its lease counts no line twice
+    wh = loads.prepared_warehouse(spark, root, "stopped")
+    for feed in FEEDS.values():
+        landing.fill_bronze(spark, wh, feed, spark.read.parquet(f"{root}/{feed.domain}_raw.parquet"), "run-0000", NOON - timedelta(days=1))
+        landing.load_landing_table(spark, root, wh, feed, stop_before_commit=True)
+        landing.load_landing_table(spark, root, wh, feed, "run-0002", NOON + timedelta(hours=2))
+    assert normalized(landing.publish_monthly(spark, wh).collect()) == normalized(want)
+
+
+def _duck_rows_over(sql, folder):
+    con = duckdb.connect()
+    for domain in FEEDS:
+        con.execute(f"create view {domain}_raw as select * from read_parquet('{folder}/{domain}_raw.parquet')")
+    return con.execute(sql).fetchall()
+
+
 HEADER = "fecha,cuenca,ubicacion,campo,operador,liquidos_mbd,petroleo_mbd,condensado_mbd"
 NOON = datetime(2025, 7, 1, 12, 0, tzinfo=timezone.utc)
 
