@@ -17,7 +17,7 @@ from caudal.plans.reports import MONTHLY_SUMMARY_DEDUPLICATED_SQL
 from caudal.plans.sql import LAYERS_CTE
 from caudal.plans.warehouse import Warehouse
 from caudal.session import use_utc
-from caudal.sources.sinks import write_by_date
+from caudal.sources.sinks import rebuild_table, write_by_date
 from caudal.sources.tables import raw_lines, read_table
 
 ANNUAL_OIL_BY_VINTAGE_SQL = f"""with {LAYERS_CTE},
@@ -74,8 +74,12 @@ def monthly_figures(spark: SparkSession, wh: Warehouse, months: list[date] | Non
 
 
 def write_months(monthly: DataFrame, path: str) -> None:
-    """Store monthly figures in one folder per month; folders of other months stay as they are."""
-    (monthly.hint("rebalance", *MONTH).sortWithinPartitions(*MONTH).write.mode("overwrite")
+    """Store monthly figures in one folder per month; folders of other months stay as they are.
+
+    A month has few rows but a file of its own, so the months are dealt to a fixed number of tasks.
+    """
+    tasks = int(monthly.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (monthly.repartition(tasks, *MONTH).sortWithinPartitions(*MONTH).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*MONTH).parquet(path))
 
 
@@ -97,8 +101,7 @@ def update_months(spark: SparkSession, wh: Warehouse, run_id: str) -> DataFrame:
     monthly, changes = wh.path("monthly"), f"{wh.root}/gold/restated/run_id={run_id}"
     fresh = monthly_figures(spark, wh, months)
     old = read_months(spark, monthly, fresh).where(F.make_date("anio", "mes", F.lit(1)).isin(months))
-    write_months(fresh, f"{monthly}_next")
-    new = read_months(spark, f"{monthly}_next", fresh)
+    new = rebuild_table(fresh, f"{wh.root}/gold/computed")
     restatements(old, new, gold.MONTHLY_KEYS, FIGURES).write.parquet(changes)
     write_months(new, monthly)
     return spark.read.parquet(changes)
