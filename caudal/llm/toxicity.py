@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caudal.llm.storage import working_folder
+
 MAX_TRAINING_DOCUMENTS = 20_000   # labelled documents used to learn, a random choice
 MAX_ENTRIES = 20_000              # lexicon entries kept, most frequent first
 MIN_ODDS = math.log(8)            # weight from which a word beginning enters the lexicon
@@ -122,11 +124,21 @@ def fit_level(weighed: DataFrame) -> float:
     return max(level, 0.02)
 
 
+def training_sample(labelled: DataFrame) -> DataFrame:
+    """At most MAX_TRAINING_DOCUMENTS labelled rows; the choice reads only ids, so texts stay where they are."""
+    usable = labelled.where("toxic in (0, 1)")
+    chosen = usable.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_DOCUMENTS)
+    return usable.join(F.broadcast(chosen), "doc_id", "left_semi")
+
+
 def toxicity_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """(doc_id, score) of every row of `docs(doc_id, text)`, learned from `labelled(doc_id, text, toxic)`."""
-    sample = labelled.where("toxic in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_DOCUMENTS)
-    lexicon = learn_lexicon(sample)
-    level = fit_level(toxic_weight(sample, lexicon)) if lexicon else 1.0
+    spark = docs.sparkSession
+    with working_folder(spark, "toxicity") as folder:
+        training_sample(labelled).select("text", "toxic").write.parquet(folder)
+        sample = spark.read.parquet(folder)
+        lexicon = learn_lexicon(sample)
+        level = fit_level(toxic_weight(sample.withColumn("doc_id", F.lit(0).cast("bigint")), lexicon)) if lexicon else 1.0
     scored = toxic_weight(docs.select("doc_id", "text", F.lit(0).alias("toxic")), lexicon)
     return scored.select("doc_id", (F.col("x") / (F.col("x") + level)).alias("score"))
 
@@ -135,7 +147,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; labels of a fifth of the documents are held out of learning."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    labels = (spark.read.parquet(f"{folder}/labels.parquet").where("toxic is not null").where(~held_out)
-              .select("doc_id", "toxic"))
-    return toxicity_scores(docs, docs.join(labels, "doc_id")).select(
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out).select("doc_id", "toxic")
+    return toxicity_scores(docs, docs.join(F.broadcast(training_sample(labels)), "doc_id")).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
