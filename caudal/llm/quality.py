@@ -1,7 +1,8 @@
 """Quality rules: repetition and length rules, then a likelihood ratio of hashed n-grams.
 
 The ratio compares two multinomials over hashed word and word-pair buckets: one
-counted on trusted documents (labelled quality 1), one on the whole corpus. A
+counted on trusted documents (labelled quality 1, up to MAX_TRUSTED_DOCUMENTS of them,
+a random choice by their ids), one on the whole corpus. A
 document's score is the mean log ratio of its n-grams; documents under a fixed
 score go. Only DataFrame functions run; the bucket table has a fixed size, so it
 reaches every task as one constant.
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
 MIN_SCORE = -0.7
+MAX_TRUSTED_DOCUMENTS = 20_000
 
 
 def _words(text: Column) -> Column:
@@ -39,7 +41,8 @@ def _ratio_terms(codes: str) -> Column:
 
 def ngram_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row holding `weights`: per bucket, log P(trusted) - log P(corpus), add-one smoothed."""
-    known = trusted.select(F.col("doc_id").alias("_known")).distinct()
+    known = F.broadcast(trusted.select(F.col("doc_id").alias("_known")).distinct()
+                        .orderBy(F.xxhash64("_known"), "_known").limit(MAX_TRUSTED_DOCUMENTS))
     grams = (docs.select("doc_id", _ngram_buckets(F.col("text")).alias("codes"))
              .join(known, F.col("doc_id") == F.col("_known"), "left")
              .select(F.col("_known").isNotNull().cast("int").alias("t"), "codes")
