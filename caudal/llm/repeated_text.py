@@ -164,14 +164,15 @@ def _runs(docs: DataFrame, folder: str) -> DataFrame:
     phrases = texts.mapInArrow(_phrases, "node binary, lo int, hi int, trigger bigint, phrase bigint")
     triggers = phrases.groupBy("trigger").agg(
         F.count("*").alias("n"), (F.min("phrase") != F.max("phrase")).alias("mixed")).where("n > 1")
-    phrases.join(triggers.drop("n"), "trigger").write.parquet(f"{folder}/candidates")
-    found = spark.read.parquet(f"{folder}/candidates")
-    copies = found.groupBy("phrase").agg(F.count("*").alias("copies"),
-                                         F.min(F.struct("node", "lo")).alias("one"))
-    found.join(copies, "phrase").select(
-        "node", "lo", "hi", "copies",
-        (F.col("mixed") & (F.col("one") == F.struct("node", "lo"))).alias("probe")
-    ).distinct().write.parquet(f"{folder}/phrases")
+    with working_folder(spark, "repeated-text-candidates") as candidates:
+        phrases.join(triggers.drop("n"), "trigger").drop("trigger").write.parquet(candidates)
+        found = spark.read.parquet(candidates)
+        copies = found.groupBy("phrase").agg(F.count("*").alias("copies"),
+                                             F.min(F.struct("node", "lo")).alias("one"))
+        found.join(copies, "phrase").select(
+            "node", "lo", "hi", "copies",
+            (F.col("mixed") & (F.col("one") == F.struct("node", "lo"))).alias("probe")
+        ).distinct().write.parquet(f"{folder}/phrases")
     found = spark.read.parquet(f"{folder}/phrases")
     whole = found.where("copies > 1").select("node", "lo", "hi")
 
