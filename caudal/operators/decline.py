@@ -38,8 +38,8 @@ def decline_fit(monthly_oil: DataFrame, min_months: int = 12) -> DataFrame:
 def forecast(monthly_oil: DataFrame, horizon: int = 12, min_months: int = 12) -> DataFrame:
     """Oil of the `horizon` months after each field's last reported month.
 
-    Fields with a decline fit follow it; others carry the mean of their last
-    twelve reported months forward. Each field yields exactly `horizon` rows.
+    Fields with a decline fit follow it; others carry the mean of the months
+    reported in their last twelve calendar months forward. Each field yields exactly `horizon` rows.
     """
     m = month_index(F.col("anio"), F.col("mes"))
     last = monthly_oil.groupBy("campo").agg(F.max(m).alias("last_m"))

@@ -2,7 +2,7 @@
 
 `files` always has one row per file: `uri`, `updated` and `content`, the text of the file. They come
 from a folder (`read_deliveries`) or from any table of that shape. Columns bind by header name, in any
-order, ignoring case and white space, so a file may add, move or rename nothing but its header's looks.
+order, ignoring case and white space; a file may also bring columns of its own.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def fields(line: Column) -> Column:
 
 def _lines(content: Column) -> Column:
     """The lines of a file that are not blank, without a byte order mark."""
-    return F.filter(F.split(F.ltrim(content, F.lit("﻿")), "\r?\n"), lambda x: x.rlike(r"\S"))
+    return F.filter(F.split(F.ltrim(content, F.lit("\ufeff")), "\r?\n"), lambda x: x.rlike(r"\S"))
 
 
 def check_headers(files: DataFrame, feed: Feed) -> DataFrame:
@@ -75,7 +75,7 @@ def check_headers(files: DataFrame, feed: Feed) -> DataFrame:
     has no header and no problem. A feed column that is missing or given twice is one.
     """
     name = lambda v: F.lower(F.regexp_replace(F.coalesce(v, F.lit("")), r"(?U)\s+", ""))
-    first = F.regexp_extract(F.ltrim("content", F.lit("﻿")), r"[^\r\n]*\S[^\r\n]*", 0)
+    first = F.regexp_extract(F.ltrim("content", F.lit("\ufeff")), r"[^\r\n]*\S[^\r\n]*", 0)
     columns = F.array(*map(F.lit, feed.raw_columns))
     times = lambda c: F.size(F.filter("header", lambda h: h == c))
     listed = lambda label, test: F.when(F.size(F.filter(columns, test)) > 0, F.concat(

@@ -20,7 +20,7 @@ from tests.helpers import data_dir, duck_rows, normalized
 
 def _parsed(content, feed):
     """The rows of a file as dictionaries by header name, or None if its header lacks or repeats a column."""
-    rows = [r for r in csv.reader(io.StringIO(content.lstrip("﻿"), newline="")) if "".join(r).strip() or len(r) > 1]
+    rows = [r for r in csv.reader(io.StringIO(content.lstrip("\ufeff"), newline="")) if "".join(r).strip() or len(r) > 1]
     if not rows:
         return []
     header = ["".join(h.split()).lower() for h in rows[0]]
@@ -116,7 +116,7 @@ def test_one_bad_file_stops_no_other(spark, tmp_path):
     line = '01/01/2024,North,Terrestre,"Field ""A"", new",OpA,12,10,2'
     files = {
         "a b.csv": f"{HEADER}\n{line}\n\n",
-        "p%20q+r#é.csv": f"﻿{HEADER.upper()},Nota \r\n{line},\"x,y\"\r\n  \r\n{line}\r\n",
+        "p%20q+r#é.csv": f"\ufeff{HEADER.upper()},Nota \r\n{line},\"x,y\"\r\n  \r\n{line}\r\n",
         "short.csv": "fecha,cuenca\n01/01/2024,North\n",
         "twice.csv": f"{HEADER},fecha\n{line},01/01/2024\n",
         "empty.csv": "",
