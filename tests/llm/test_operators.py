@@ -207,3 +207,22 @@ def test_best_segmentations_of_whole_texts_are_not_cut():
         found = lattice.encode(text)
         assert [s for s, _ in found] == pytest.approx(tops[-1], rel=1e-12)
         assert len({tuple(ids) for _, ids in found}) == 4 and all(lattice.decode(ids) == text for _, ids in found)
+
+
+def test_pieces_are_scored_by_their_use_in_the_corpus(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)
+    texts = [None, "", " ", "same words here", "international cooperation in the north", "there is more  of this\n" * 30, "数据处理 x"]
+    counts = pieces.count_pieces(_docs(spark, texts).repartition(3), path)
+    lattice = pieces.PieceLattice(path, 3, counts)
+    own = Counter(i for ids in lattice.model.encode([t or "" for t in texts]) for i in ids)
+    assert counts == [own[i] for i in range(len(counts))]
+    found = lattice.encode("international cooperation")
+    assert found[0][1].tolist() == lattice.model.encode("international cooperation")
+    for word in ("▁international", "▁é▁", "▁▁▁north"):
+        ways = lattice.segment(word)
+        score, loss, ids = lattice._forward(word)
+        assert (score, loss) == pytest.approx((ways[0][0], ways[0][0] - ways[1][0])) and ids == ways[0][1]
+    texts += ODD
+    rows = pieces.encode_documents(_docs(spark, texts), path).collect()
+    assert all(r.round_trip for r in rows) and {r.doc_id for r in rows} == set(range(len(texts)))
+    assert pieces.encode_documents(_docs(spark, texts).limit(0), path).count() == 0
