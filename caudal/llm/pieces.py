@@ -190,7 +190,7 @@ class PieceLattice:
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of a segmentation."""
-        raw = b"".join([self.raw[i] for i in np.asarray(ids, np.int32).tolist()])
+        raw = b"".join(map(self.raw.__getitem__, np.asarray(ids, np.int32).tolist()))
         return raw.decode("utf-8", "replace")[1:]
 
 
