@@ -5,7 +5,8 @@ coefficient of their sets of word pairs. A coefficient of `c` is impossible when
 over (2 - c) / c times as large as the other, so most notices are ruled out by size alone.
 Each line is compared as a whole, and so is every run of as many successive words as the notice
 has, wherever it starts: wrapped texts and notices inside a paragraph are found too.
-The notices are few and fixed, so they are constants of the plan: each document is judged
+One pass over the word pairs of a text finds those of any notice, and only notices that share enough
+of them are compared. The notices are few and fixed, so they are constants of the plan: each document is judged
 where it lies, without a shuffle, by DataFrame functions only.
 
 NULL and empty texts match nothing; repeated rows are judged alike.
@@ -42,9 +43,32 @@ NOTICES = {
 }
 
 
+# The section in which the Affero licence differs from the GNU General Public License, version 3.
+AFFERO_SECTION = """13. Remote Network Interaction; Use with the GNU General Public License.
+Notwithstanding any other provision of this License, if you modify the Program, your modified version must
+prominently offer all users interacting with it remotely through a computer network (if your version supports
+such interaction) an opportunity to receive the Corresponding Source of your version by providing access to the
+Corresponding Source from a network server at no charge, through some standard or customary means of facilitating
+copying of software. This Corresponding Source shall include the Corresponding Source for any work covered by
+version 3 of the GNU General Public License that is incorporated pursuant to the following paragraph.
+Notwithstanding any other provision of this License, you have permission to link or combine any covered work with
+a work licensed under version 3 of the GNU General Public License into a single combined work, and to convey the
+resulting work. The terms of this License will continue to apply to the part which is the covered work, but the
+work with which it is combined will remain governed by version 3 of the GNU General Public License. """
+
+
+def _affero(gpl: str) -> str:
+    """The Affero licence from the text of the GNU General Public License, version 3."""
+    gpl = re.sub(r"(?i)gnu general public license", "GNU Affero General Public License", " ".join(gpl.split()))
+    return gpl[:gpl.index("13. Use with")] + AFFERO_SECTION + gpl[gpl.index("14. Revised Versions"):]
+
+
 for _path in sorted(Path(__file__).with_name("license_texts").glob("*.txt")):
     NOTICES[_path.stem] = (*NOTICES.get(_path.stem, ()), _path.read_text())
 
+NOTICES["AGPL-3.0"] = ("This work is licensed under the GNU Affero General Public License, version 3.",
+                       _affero(NOTICES["GPL-3.0"][-1]))
+
 LONG = 60  # pairs from which a notice is looked for by size, not by its words
 
 
@@ -109,8 +133,8 @@ def scan_licenses(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES
     known = [(name, p, len(_words(t)) - 1, F.split(F.lit("|".join(p)), "[|]"))
              for name, texts in notices.items() for t in texts if (p := _pairs(t))]
     sign = lambda ws: rf"(?i)(?<![a-z0-9])(?:{'|'.join(sorted(ws))})(?![a-z0-9])"
-    signs = {i: _signs(p, len(p) / bound) for i, (_, p, _, _) in enumerate(known) if len(p) < LONG}
-    any_sign = sign(set().union(*signs.values())) if signs else "(?!)"
+    signs = set().union(*(_signs(p, len(p) / bound) for _, p, _, _ in known if len(p) < LONG))
+    any_sign = sign(signs) if signs else "(?!)"
     longest = min((len(p) for _, p, _, _ in known if len(p) >= LONG), default=1 << 30) / bound
     words = lambda t: F.array_remove(F.split(F.lower(t), "[^a-z0-9]+"), "")
     successive = lambda w: F.zip_with(
@@ -122,17 +146,23 @@ def scan_licenses(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES
     df = docs.withColumn("_w", F.when(possible(text), words(text)).otherwise(F.array().cast("array<string>")))
     df = df.withColumn("_q", successive(F.col("_w")))
 
+    # one pass finds the pairs of any notice; few texts hold enough of them for a match, as a whole or in a line
+    pairs = sorted({pair for _, p, _, _ in known for pair in p})
+    any_pair = ", ".join(f"'{pair}'" for pair in pairs) or "NULL"
+    df = df.withColumn("_h", F.array_distinct(F.expr(f"filter(_q, x -> x IN ({any_pair}))")))
+    df = df.withColumn("_c", F.array(*(
+        (F.size("_h") >= len(p) / bound) & (F.size(F.array_intersect("_h", own)) >= len(p) / bound)
+        for _, p, _, own in known)).cast("array<boolean>"))
+
     found = []
     for i, (name, p, size, own) in enumerate(known):
-        may = text.rlike(sign(signs[i])) if i in signs else F.size("_q") >= len(p) / bound
-        enough = may & (F.size(F.array_intersect("_q", own)) >= len(p) / bound)
-        found.append(F.when(enough, F.transform(_runs(F.col("_q"), own, len(p), size, min_dice), lambda x: F.struct(
-            x["shared"].alias("shared"), x["dice"].alias("dice"), F.lit(name).alias("license"), x["at"].alias("at"),
+        found.append(F.when(F.col("_c")[i], F.transform(_runs(F.col("_q"), own, len(p), size, min_dice), lambda x: F.struct(
+            (2 * x["shared"] - len(p)).alias("lead"), x["dice"].alias("dice"), F.lit(name).alias("license"), x["at"].alias("at"),
             (x["at"] + size).alias("end")))).otherwise(F.array().cast(
-                "array<struct<shared:int,dice:double,license:string,at:int,end:int>>")))
+                "array<struct<lead:int,dice:double,license:string,at:int,end:int>>")))
     df = df.withColumn("_r", F.reverse(F.array_sort(F.concat(*found))))
-    # of runs that overlap, the one that shares most with its notice stays
-    none = F.array().cast("array<struct<shared:int,dice:double,license:string,at:int,end:int>>")
+    # of runs that overlap, the one stays whose notice has most pairs found beyond those missing
+    none = F.array().cast("array<struct<lead:int,dice:double,license:string,at:int,end:int>>")
     df = df.withColumn("_r", F.aggregate("_r", none, lambda a, x: F.when(
         F.exists(a, lambda y: (x["at"] < y["end"]) & (y["at"] < x["end"])), a).otherwise(F.concat(a, F.array(x)))))
 
@@ -146,7 +176,9 @@ def scan_licenses(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES
     df = df.withColumn("_r", F.transform("_r", lambda x: F.struct(
         line_of(x["at"]).alias("line"), x["license"].alias("license"), x["dice"].alias("dice"), line_of(x["end"] - 1).alias("last"))))
 
-    marked = F.filter(F.transform(lines, lambda t, i: F.struct(i.alias("line"), t.alias("text"))), lambda x: possible(x["text"]))
+    marked = F.when(F.array_contains("_c", True), F.filter(
+        F.transform(lines, lambda t, i: F.struct(i.alias("line"), t.alias("text"))), lambda x: possible(x["text"]))
+    ).otherwise(F.array().cast("array<struct<line:int,text:string>>"))
     df = df.withColumn("_p", F.transform(marked, lambda x: F.struct(
         x["line"].alias("line"), F.array_distinct(successive(words(x["text"]))).alias("p"))))
 
@@ -162,7 +194,7 @@ def scan_licenses(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES
         "_r", lambda r: x["line"].between(r["line"], r["last"]))),
                         lambda x: F.struct(x["line"], x["b"]["license"].alias("license"), x["b"]["dice"].alias("dice")))
     runs = F.transform("_r", lambda x: F.struct(x["line"], x["license"], x["dice"]))
-    return df.withColumn("licenses", F.array_sort(F.concat(runs, whole))).drop("_w", "_q", "_r", "_p")
+    return df.withColumn("licenses", F.array_sort(F.concat(runs, whole))).drop("_w", "_q", "_h", "_c", "_r", "_p")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
