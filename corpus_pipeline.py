@@ -1,4 +1,8 @@
-"""A corpus cleaned and packed for training: quality, near copies, repeats, personal data, windows."""
+"""A corpus cleaned and packed for training: quality, near copies, repeats, personal data, windows.
+
+NULL and empty texts hold no words, so they go in the first stage. Repeated rows are near copies,
+of which one stays. An empty table gives an empty result.
+"""
 
 from __future__ import annotations
 
