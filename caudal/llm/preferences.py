@@ -24,10 +24,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caudal.functions.joins import broadcast_if_small
 from caudal.llm.storage import working_folder
 
-MAX_TRAINING_DOCUMENTS = 20_000  # labelled documents used to learn, a random choice by their ids
-PAIRS = 8                        # preference pairs per labelled document
+PAIRS = 8  # preference pairs per labelled document
 FEATURES = ("log_words", "log_chars", "few_words", "word_length", "long_words", "letters", "upper", "digits", "symbols",
             "marks", "bars", "other", "symbol_words", "upper_words", "marked_words", "distinct_words", "next_same",
             "distinct_pairs", "commonest_word", "repeated_lines", "words_per_line")
@@ -72,11 +72,18 @@ def with_features(docs: DataFrame) -> DataFrame:
 def preference_pairs(labelled: DataFrame, n_good: int, n_bad: int) -> DataFrame:
     """(label, features): differences between a good and a bad document of `labelled(row, x)`.
 
-    Both kinds are numbered in random order. In PAIRS rounds, every document of the larger kind
-    meets another of the smaller one. Every second difference is turned over and gets label 0.
+    Both kinds are numbered in random order, that of their ids' hashes: within ranges of hashes,
+    each starting at the number of documents in the ranges before it. In PAIRS rounds, every
+    document of the larger kind meets another of the smaller one. Every second difference is
+    turned over and gets label 0.
     """
-    order = Window.partitionBy("row.good").orderBy(F.xxhash64("row.doc_id"), "row.doc_id")
-    numbered = labelled.select("row.good", "x", (F.row_number().over(order) - 1).alias("i"))
+    kind, place = F.col("row.good"), F.xxhash64("row.doc_id")
+    ranged = labelled.select(kind.alias("good"), F.shiftright(place, 54).alias("range"), place.alias("place"), "row.doc_id", "x")
+    before = Window.partitionBy("good").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("good", "range").count().select("good", "range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    order = Window.partitionBy("good", "range").orderBy("place", "doc_id")
+    numbered = ranged.withColumn("n", F.row_number().over(order) - 1).join(F.broadcast(starts), ["good", "range"]).select(
+        "good", "x", (F.col("start") + F.col("n")).alias("i"))
     good, bad = (numbered.where(F.col("good") == kind).select(F.col("i").alias(i), F.col("x").alias(x))
                  for kind, i, x in ((1, "i", "a"), (0, "j", "b")))
     most = max(n_good, n_bad)
@@ -93,21 +100,29 @@ def _weighted(x: str, weights: list[float]) -> F.Column:
     return F.aggregate(terms, F.lit(0.0), lambda total, t: total + t)
 
 
+def quantile(values: DataFrame, share: float, n: int) -> float:
+    """The exact quantile of the `n` rows of `values(s)`; only rows close to it meet in one task."""
+    near = 0.001 + 2 / n
+    low, high = values.agg(F.percentile_approx("s", [max(share - near, 0.0), min(share + near, 1.0)], 10_000)).first()[0]
+    below, close = values.agg(F.count_if(F.col("s") < low), F.count_if(F.col("s").between(low, high))).first()
+    place = (share * (n - 1) - below) / max(close - 1, 1)
+    return values.where(F.col("s").between(low, high)).agg(F.percentile("s", F.lit(min(max(place, 0.0), 1.0)))).first()[0]
+
+
 def learn_preferences(docs: DataFrame, labels: DataFrame) -> tuple[list[float], float]:
-    """Weights of the features and the level between bad and good, from `labels(doc_id, good)`."""
+    """Weights of the features and the level between bad and good, from all `labels(doc_id, good)`."""
     spark = docs.sparkSession
-    sample = (labels.where("good in (0, 1)").select("doc_id", F.col("good").cast("int").alias("good"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_DOCUMENTS))
+    judged = labels.where("good in (0, 1)").select("doc_id", F.col("good").cast("int").alias("good"))
     with working_folder(spark, "preferences") as folder:
-        chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+        chosen = docs.select("doc_id", "text").join(broadcast_if_small(judged), "doc_id")
         with_features(chosen.select(F.struct("doc_id", "good").alias("row"), "text")).write.parquet(folder)
         labelled = spark.read.parquet(folder)
         n_good, n_bad = labelled.agg(F.count_if(F.col("row.good") == 1), F.count_if(F.col("row.good") == 0)).first()
         if not n_good or not n_bad:
             return [0.0] * len(FEATURES), 0.0
         model = LogisticRegression(fitIntercept=False, regParam=1e-4).fit(preference_pairs(labelled, n_good, n_bad))
-        weights = model.coefficients.tolist()
-        level = labelled.agg(F.percentile(_weighted("x", weights), F.lit(n_bad / (n_good + n_bad)))).first()[0]
+        weights = model.coefficients.toArray().tolist()
+        level = quantile(labelled.select(_weighted("x", weights).alias("s")), n_bad / (n_good + n_bad), n_good + n_bad)
     return weights, level
 
 

@@ -41,3 +41,20 @@ def test_without_both_labels_nothing_is_judged(spark, labels):
 
 def test_empty_table(spark):
     assert _scores(spark, [], [(1, 1)]) == {}
+
+
+def test_every_labelled_document_is_learned_from(spark, monkeypatch):
+    seen, pairs = [], preferences.preference_pairs
+    monkeypatch.setattr(preferences, "preference_pairs", lambda rows, *n: seen.append((rows.count(), *n)) or pairs(rows, *n))
+    docs = spark.range(20_100).selectExpr("id as doc_id", "if(id % 3 = 0, '# #', 'some words') as text")
+    preferences.learn_preferences(docs, docs.selectExpr("doc_id", "int(doc_id % 3 > 0) as good"))
+    assert seen == [(20_100, 13_400, 6_700)]
+
+
+def test_pairs_use_every_document_and_quantiles_are_exact(spark):
+    rows = spark.range(900).selectExpr("named_struct('doc_id', id, 'good', int(id % 3 > 0)) as row", "array(double(id)) as x")
+    met = preferences.preference_pairs(rows, 600, 300)
+    assert met.count() == preferences.PAIRS * 600 and met.where("label = 1").count() == preferences.PAIRS * 300
+    values = spark.range(5_000).selectExpr("double(id * id % 4999) as s")
+    for share in (0.0, 0.013, 0.5, 1.0):
+        assert preferences.quantile(values, share, 5_000) == pytest.approx(values.selectExpr(f"percentile(s, {share})").first()[0])
