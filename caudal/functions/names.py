@@ -37,8 +37,5 @@ def normalize_name(c: str | Column) -> Column:
     """
     col = F.col(c) if isinstance(c, str) else c
     src, dst = accent_table()
-    s = F.translate(col, src, dst)
-    s = F.regexp_replace(s, r"\p{M}", "")
-    s = F.translate(s, ".,", "")
-    s = F.upper(F.trim(F.regexp_replace(s, r"(?U)\s+", " ")))
-    return F.when(s != F.lit(""), s)
+    s = F.regexp_replace(F.translate(col, src + ".,", dst), r"\p{M}+", "")  # '.' and ',' have no counterpart: they go
+    return F.nullif(F.upper(F.trim(F.regexp_replace(s, r"(?U)\s+", " "))), F.lit(""))

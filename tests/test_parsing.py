@@ -113,3 +113,8 @@ def test_any_white_space_is_trimmed(spark):
     rows = spark.createDataFrame([("\t01/02/2020\u00a0", "\r\n1.5\u2003")], "d string, n string")
     got = rows.select(parse_date("d").cast("string").alias("d"), parse_decimal("n").alias("n")).first()
     assert got.d == "2020-02-01" and got.n == 1.5
+
+
+def test_names_are_normalised_once_per_value(spark):
+    names = spark.range(1).selectExpr("string(id) as name").select(normalize_name("name").alias("name"))
+    assert names._jdf.queryExecution().optimizedPlan().toString().count("upper(") == 1
