@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caudal.feeds import DIMENSIONS, Feed
 from caudal.functions import normalize_name
 from caudal.operators.silver import latest_delivery
+from caudal.session import shared_root
 
 
 def current_rates(bronze: DataFrame, feed: Feed) -> DataFrame:
@@ -50,13 +51,14 @@ def propose_entries(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """A catalog entry for every field of `rows` that `catalog` lacks under any spelling.
 
     Basin and location are each the most frequent one of the field's rows, the first in code point
-    order on a tie. Rows are counted per spelling before names are normalised, so that a field
-    with many rows is combined before every shuffle.
+    order on a tie. Rows are counted per spelling, once, and that table is stored: a field with
+    many rows is combined before every shuffle, and names are normalised once per spelling.
     """
+    shared_root(rows.sparkSession)  # checkpoint folder for the counted spellings
     names = ["campo", "cuenca", "ubicacion"]
     span = [F.min("first_fecha").alias("first_fecha"), F.max("last_fecha").alias("last_fecha")]
     spelled = rows.where("campo is not null").groupBy(*names).agg(
-        F.count("*").alias("rows"), F.min("fecha").alias("first_fecha"), F.max("fecha").alias("last_fecha"))
+        F.count("*").alias("rows"), F.min("fecha").alias("first_fecha"), F.max("fecha").alias("last_fecha")).checkpoint()
     places = (spelled.withColumns({c: normalize_name(c) for c in names}).where("campo is not null")
               .groupBy(*names).agg(F.sum("rows").alias("rows"), *span))
     known = catalog.select(normalize_name("campo").alias("campo")).where("campo is not null").distinct()

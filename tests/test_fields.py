@@ -34,3 +34,11 @@ def test_ties_go_to_the_first_name(spark):
                                  "cuenca string, ubicacion string, campo string").selectExpr("date'2024-01-01' as fecha", "*")
     got = volumes.propose_entries(rows, rows.where("false")).collect()
     assert [(r.campo, r.cuenca, r.ubicacion, r["rows"]) for r in got] == [("E 1", "NORTE", "T", 5)]
+
+
+def test_proposals_read_the_rows_once(spark, tmp_path):
+    """What is left to compute after the call reads the stored spellings, not the rows."""
+    spark.sql("select date'2024-01-01' as fecha, 'N' as cuenca, 'T' as ubicacion, 'F' as campo").write.parquet(str(tmp_path / "rows"))
+    catalog = spark.createDataFrame([("G",)], "campo string")
+    got = volumes.propose_entries(spark.read.parquet(str(tmp_path / "rows")), catalog)
+    assert got.inputFiles() == [] and [r.campo for r in got.collect()] == ["F"]
