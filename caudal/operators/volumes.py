@@ -26,14 +26,13 @@ def current_rates(bronze: DataFrame, feed: Feed) -> DataFrame:
 def monthly_volumes(rates: DataFrame, keys: list[str]) -> DataFrame:
     """Volume per `keys` and month: the mean rate times the days of the month.
 
-    So one report or many cover a month once. A row without a field is a field of its own.
+    So one report or many cover a month once. A row without a field is a field of its own;
+    such rows of one month come as one volume, the sum of theirs. `keys` must hold `campo`.
     """
-    month = F.trunc("fecha", "month").alias("month")
-    days = F.day(F.last_day("month"))
-    known = (rates.where("campo is not null").groupBy(*keys, month)
-             .agg((F.sum("rate").cast("double") / F.count("*")).alias("rate")))
-    unknown = rates.where("campo is null").select(*keys, month, F.col("rate").cast("double").alias("rate"))
-    return known.unionByName(unknown).select(*keys, "month", (F.col("rate") * days).alias("volume"))
+    by_month = rates.groupBy(*keys, F.trunc("fecha", "month").alias("month")).agg(
+        F.sum("rate").cast("double").alias("total"), F.count("*").alias("reports"))
+    rate = F.when(F.col("campo").isNull(), F.col("total")).otherwise(F.col("total") / F.col("reports"))
+    return by_month.select(*keys, "month", (rate * F.day(F.last_day("month"))).alias("volume"))
 
 
 def annual_volumes(rates: dict[str, DataFrame]) -> DataFrame:

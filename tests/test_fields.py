@@ -42,3 +42,11 @@ def test_proposals_read_the_rows_once(spark, tmp_path):
     catalog = spark.createDataFrame([("G",)], "campo string")
     got = volumes.propose_entries(spark.read.parquet(str(tmp_path / "rows")), catalog)
     assert got.inputFiles() == [] and [r.campo for r in got.collect()] == ["F"]
+
+
+def test_monthly_volumes_read_the_rates_once(spark):
+    rates = spark.range(4).selectExpr("date'2024-02-01' as fecha", "if(id < 2, 'F', null) as campo", "'A' as operador",
+                                      "cast(id as decimal(28,9)) as rate")
+    got = volumes.monthly_volumes(rates, ["campo", "operador"])
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+    assert {r.campo: r.volume for r in got.collect()} == {"F": 0.5 * 29, None: 5.0 * 29}
