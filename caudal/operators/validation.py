@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,15 +57,14 @@ def negative_measures(typed: DataFrame, feed: Feed, limit: int = 50) -> DataFram
 def smallest_positive(typed: DataFrame, measures: Sequence[str], k: int = 20) -> DataFrame:
     """The `k` smallest positive values of each measure, ranked without gaps.
 
-    `row_number() <= k` over each measure lets Spark keep only the local top
-    `k` per task before the shuffle (window group limit).
+    Each task keeps the first `k` rows of a measure as it reads them; nothing is sorted or shuffled in full.
     """
     from pyspark.sql import Window
     keep = ["fecha", "campo", "operador", "source_filename"]
-    values = unpivot_measures(typed, measures, keep).where(F.col("value") > 0)
-    w = Window.partitionBy("measure_name").orderBy(
-        F.col("value").asc(), *[F.col(c).asc_nulls_first() for c in keep])
-    ranked = values.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    order = [F.col("value").asc(), *[F.col(c).asc_nulls_first() for c in keep]]
+    firsts = [unpivot_measures(typed, [m], keep).where(F.col("value") > 0).orderBy(*order).limit(k) for m in measures]
+    ranked = reduce(DataFrame.unionByName, firsts).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("measure_name").orderBy(*order)))
     return ranked.select("measure_name", F.col("rank").cast("int"), "value", *keep)
 
 

@@ -28,3 +28,14 @@ CASES = [
 def test_check_matches_reference(spark, job, sql):
     root = data_dir("odd")
     assert_same(job(spark, root), sql, root)
+
+
+def test_smallest_values_are_kept_while_reading(spark):
+    """A limit per measure, so that no measure is sorted in full."""
+    from caudal.operators.validation import smallest_positive
+
+    typed = spark.range(50).selectExpr("date'2024-01-01' as fecha", "'F' as campo", "'A' as operador", "'f' as source_filename",
+                                       "cast(id as decimal(28,9)) as a", "cast(50 - id as decimal(28,9)) as b")
+    got = smallest_positive(typed, ["a", "b"], k=3)
+    assert got._jdf.queryExecution().executedPlan().toString().count("TakeOrderedAndProject") == 2
+    assert sorted((r.measure_name, r["rank"], int(r.value)) for r in got.collect()) == [(m, i, i) for m in "ab" for i in (1, 2, 3)]
