@@ -7,10 +7,14 @@ history, however many raw rows a field has.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caudal.feeds import GRAIN
+from caudal.functions.joins import broadcast_if_small
 from caudal.operators.gold import SUM_TYPE, calendar_keys
 
 
@@ -109,12 +113,18 @@ def feed_match_by_year(unified: DataFrame) -> DataFrame:
 
 
 def revised_value_changes(typed_oil: DataFrame) -> DataFrame:
-    """Grains whose oil value differs between deliveries."""
-    return (typed_oil.groupBy(*GRAIN).agg(
+    """Grains whose oil value differs between deliveries.
+
+    A grain's smallest and greatest value tell whether it was revised; files and values are
+    then counted for revised grains only, as distinct counts multiply the rows they shuffle.
+    """
+    revised = (typed_oil.groupBy(*GRAIN).agg(F.min("petroleo_mbd").alias("_low"), F.max("petroleo_mbd").alias("_high"))
+               .where("_low < _high").select(*[F.col(c).alias(f"_{c}") for c in GRAIN]))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in GRAIN])
+    return (typed_oil.join(broadcast_if_small(revised), same, "left_semi").groupBy(*GRAIN).agg(
         F.count_distinct("source_filename").cast("bigint").alias("files"),
         F.count_distinct("petroleo_mbd").cast("bigint").alias("values"),
-        F.min("petroleo_mbd").alias("min_value"), F.max("petroleo_mbd").alias("max_value"))
-        .where(F.col("values") >= 2))
+        F.min("petroleo_mbd").alias("min_value"), F.max("petroleo_mbd").alias("max_value")))
 
 
 def robust_outlier_months(monthly_oil: DataFrame, min_months: int = 12,

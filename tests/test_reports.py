@@ -1,7 +1,10 @@
 """Production reports and catalog views against their reference SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from caudal.feeds import UNIFIED_MEASURES, UNIFIED_TOTALS
+from caudal.operators import analytics
 from caudal.plans import reports
 from tests.helpers import assert_same, data_dir
 
@@ -39,3 +42,24 @@ CASES = [
 def test_report_matches_reference(spark, job, sql):
     root = data_dir("odd")
     assert_same(job(spark, root), sql, root)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def _unified_rows(spark):
+    """Made-up rows of one field over two months, with two operators."""
+    amounts = ", ".join(f"cast(1 as decimal(28,9)) as {c}" for c in UNIFIED_MEASURES + UNIFIED_TOTALS)
+    return spark.range(40).selectExpr("date_add(date'2024-01-01', int(id)) as fecha", "'N' as cuenca", "'T' as ubicacion", "'F' as campo",
+                                      "if(id < 35, 'A', 'B') as operador", *amounts.split(", "))
+
+
+def test_only_revised_grains_are_counted_in_full(spark):
+    rows = [(1, "a", 1), (1, "b", 2), (None, "a", 1), (None, "b", 3), (3, "a", 1), (3, "b", 1)]
+    typed = spark.createDataFrame(rows, "k int, source_filename string, v int").selectExpr(
+        "date'2024-01-01' as fecha", "'N' as cuenca", "'T' as ubicacion", "string(k) as campo", "'A' as operador", "source_filename",
+        "cast(v as decimal(28,9)) as petroleo_mbd")
+    got = analytics.revised_value_changes(typed)
+    assert "LeftSemi" in _plan(got)
+    assert {(r.campo, r.files, r["values"], int(r.max_value)) for r in got.collect()} == {("1", 2, 2, 2), (None, 2, 2, 3)}
