@@ -63,3 +63,9 @@ def test_only_revised_grains_are_counted_in_full(spark):
     got = analytics.revised_value_changes(typed)
     assert "LeftSemi" in _plan(got)
     assert {(r.campo, r.files, r["values"], int(r.max_value)) for r in got.collect()} == {("1", 2, 2, 2), (None, 2, 2, 3)}
+
+
+def test_monthly_field_production_groups_once(spark):
+    got = analytics.field_monthly_production(_unified_rows(spark).union(_unified_rows(spark)))
+    assert _plan(got).count("Aggregate [") == 1
+    assert {(r.mes, r.operador, r.reported_days, r.rows) for r in got.collect()} == {(1, "A", 31, 62), (2, "A", 4, 8), (2, "B", 5, 10)}
