@@ -57,14 +57,20 @@ def oil_month(unified: DataFrame) -> DataFrame:
 
 
 def field_production_span(unified: DataFrame) -> DataFrame:
-    """First and last date, months reported, operators and totals per field."""
-    u = calendar_keys(unified).where(F.col("campo").isNotNull())
-    return u.groupBy("campo").agg(
-        F.min("fecha").alias("first_fecha"), F.max("fecha").alias("last_fecha"),
-        F.count_distinct(month_index(F.col("anio"), F.col("mes"))).cast("bigint").alias("months_reported"),
-        F.count_distinct("operador").cast("bigint").alias("operators"),
-        _sum("petroleo_mbd").alias("total_oil"),
-        _sum("produccion_gas_total_mmpcd").alias("total_gas"))
+    """First and last date, months reported, operators and totals per field.
+
+    Rows are first combined per field, operator and year, with one bit for each month reported.
+    """
+    span = [F.min("first_fecha").alias("first_fecha"), F.max("last_fecha").alias("last_fecha"),
+            _sum("total_oil").alias("total_oil"), _sum("total_gas").alias("total_gas")]
+    years = calendar_keys(unified).where(F.col("campo").isNotNull()).groupBy("campo", "operador", "anio").agg(
+        F.min("fecha").alias("first_fecha"), F.max("fecha").alias("last_fecha"), F.bit_or(F.expr("shiftleft(1, month(fecha))")).alias("months"),
+        _sum("petroleo_mbd").alias("total_oil"), _sum("produccion_gas_total_mmpcd").alias("total_gas"))
+    per_year = years.groupBy("campo", "anio").agg(F.bit_or("months").alias("months"), F.collect_set("operador").alias("operators"), *span)
+    return per_year.groupBy("campo").agg(
+        F.sum(F.bit_count("months")).cast("bigint").alias("months_reported"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("operators")))).cast("bigint").alias("operators"), *span).select(
+        "campo", "first_fecha", "last_fecha", "months_reported", "operators", "total_oil", "total_gas")
 
 
 def reporting_gaps(unified: DataFrame) -> DataFrame:

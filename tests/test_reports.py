@@ -69,3 +69,9 @@ def test_monthly_field_production_groups_once(spark):
     got = analytics.field_monthly_production(_unified_rows(spark).union(_unified_rows(spark)))
     assert _plan(got).count("Aggregate [") == 1
     assert {(r.mes, r.operador, r.reported_days, r.rows) for r in got.collect()} == {(1, "A", 31, 62), (2, "A", 4, 8), (2, "B", 5, 10)}
+
+
+def test_production_span_does_not_multiply_rows(spark):
+    got = analytics.field_production_span(_unified_rows(spark))
+    assert "Expand" not in _plan(got)
+    assert [(r.months_reported, r.operators, int(r.total_oil), str(r.last_fecha)) for r in got.collect()] == [(2, 2, 40, "2024-02-09")]
