@@ -75,3 +75,11 @@ def test_production_span_does_not_multiply_rows(spark):
     got = analytics.field_production_span(_unified_rows(spark))
     assert "Expand" not in _plan(got)
     assert [(r.months_reported, r.operators, int(r.total_oil), str(r.last_fecha)) for r in got.collect()] == [(2, 2, 40, "2024-02-09")]
+
+
+def test_both_catalog_tables_come_from_one_merge(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+    count = F.udf(lambda campo: read.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(reports, "_conformed", lambda *_: _unified_rows(spark).withColumn("in_catalog", F.col("operador") == "A").where(count("campo")))
+    assert reports.conform_to_catalog(spark, "").where("in_catalog").count() == 35
+    assert read.value == 40
