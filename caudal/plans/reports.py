@@ -143,7 +143,8 @@ def field_decline_fit(spark: SparkSession, data: str) -> DataFrame:
 
 def production_forecast(spark: SparkSession, data: str) -> DataFrame:
     """Oil of the next twelve months per field, from its decline or its recent level."""
-    return decline.forecast(_monthly_oil(spark, data))
+    wh = Warehouse.fresh(spark, "forecast")
+    return decline.forecast(rebuild_table(_monthly_oil(spark, data), f"{wh.root}/gold/petroleo_mensual"))  # read several times
 
 
 # ---------------------------------------------------------------- operators and fields

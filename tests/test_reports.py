@@ -83,3 +83,7 @@ def test_both_catalog_tables_come_from_one_merge(spark, monkeypatch):
     monkeypatch.setattr(reports, "_conformed", lambda *_: _unified_rows(spark).withColumn("in_catalog", F.col("operador") == "A").where(count("campo")))
     assert reports.conform_to_catalog(spark, "").where("in_catalog").count() == 35
     assert read.value == 40
+
+
+def test_forecast_builds_the_monthly_oil_once(spark):
+    assert not [f for f in reports.production_forecast(spark, data_dir("sf0.001")).inputFiles() if "_raw.parquet" in f]
