@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caudal.feeds import DIMENSIONS, GRAIN, UNIFIED_COLUMNS, UNIFIED_MEASURES, Feed
+from caudal.feeds import DIMENSIONS, FEEDS, GRAIN, UNIFIED_COLUMNS, UNIFIED_MEASURES, Feed
 from caudal.functions import normalize_name
 
 
@@ -168,6 +168,39 @@ def latest_delivery(bronze: DataFrame, feed: Feed) -> DataFrame:
                     F.col("best.file_modified_at").alias("file_modified_at")))
 
 
+MONTH = "_month"
+# The grain and its month, in the order that tells rows apart soonest when they are sorted.
+MONTH_GRAIN = ["fecha", "campo", "operador", "cuenca", "ubicacion", MONTH]
+
+
+def by_month(df: DataFrame) -> DataFrame:
+    """Rows dealt to tasks by the calendar month of `fecha`, which is added as `_month`.
+
+    Groupings and windows with `_month` among their keys need no further shuffle. Neighbouring
+    rows stay together, so the shuffle takes less room than one by the whole grain.
+    """
+    return df.withColumn(MONTH, F.trunc("fecha", "month")).repartition(MONTH)
+
+
+def latest_unified(oil: DataFrame, gas: DataFrame) -> DataFrame:
+    """The unified table of the newest delivery of each grain, from bronze rows of both feeds.
+
+    The rows are those of `latest_delivery`, `silver_feed` and `unify_feeds` one after another. As
+    each feed keeps one row per grain, the grouping that finds it also merges the feeds: every
+    row is shuffled once. A grain with a NULL part never matches, so it is grouped per feed.
+    """
+    rows = None
+    for feed, df in zip(FEEDS.values(), (oil, gas)):
+        newest = F.struct("file_modified_at", "source_filename", feed.primary, *feed.secondary)
+        part = df.select(*GRAIN, newest.alias(feed.domain))
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    alone = F.when(~_complete_keys(GRAIN), F.col("oil").isNull()).alias("_alone")
+    merged = by_month(rows).groupBy(*MONTH_GRAIN, alone).agg(*[F.max(d).alias(d) for d in FEEDS])
+    measures = [F.when(F.col(f.domain).isNotNull(), F.coalesce(F.col(f"{f.domain}.{m}"), _zero())).alias(m)
+                for f in FEEDS.values() for m in f.measures]
+    return derive_totals(merged.select(*GRAIN, *measures)).select(*UNIFIED_COLUMNS)
+
+
 def conform_to_catalog(unified: DataFrame, catalog_fields: DataFrame) -> DataFrame:
     """Flag each unified row whose `campo` is exactly a catalog field.
 

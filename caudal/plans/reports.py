@@ -394,9 +394,7 @@ m as ({MONTHLY_FROM.format(source='du')})
 def monthly_summary_deduplicated(spark: SparkSession, data: str) -> DataFrame:
     """The monthly summary after keeping only the newest delivery of every grain in both feeds."""
     use_utc(spark)
-    oil = silver.silver_feed(silver.latest_delivery(_listed_typed(spark, data, OIL), OIL), OIL)
-    gas = silver.silver_feed(silver.latest_delivery(_listed_typed(spark, data, GAS), GAS), GAS)
-    return gold.monthly_summary(silver.unify_feeds(oil, gas))
+    return gold.monthly_summary(silver.latest_unified(_listed_typed(spark, data, OIL), _listed_typed(spark, data, GAS)))
 
 
 def _normalized_silver_sql(src: str, measures: tuple[str, ...]) -> str:
