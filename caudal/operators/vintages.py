@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caudal.feeds import GRAIN, Feed
+from caudal.feeds import Feed
 from caudal.functions import utc_day
+from caudal.operators.silver import MONTH_GRAIN, by_month
 
 
 def annual_by_vintage(bronze: DataFrame, feed: Feed) -> DataFrame:
@@ -14,13 +15,13 @@ def annual_by_vintage(bronze: DataFrame, feed: Feed) -> DataFrame:
 
     Of each grain, the newest delivery of a month holds from that month until another one replaces
     it. So every delivery that counts is a signed change to its year, and the changes' running sums
-    are the figures: each row is read once, however many months there are.
+    are the figures: each row is read and shuffled once, however many months there are.
     """
     measures = [feed.primary, *feed.secondary]
     newest = F.max(F.struct("file_modified_at", "source_filename", *measures)).getField(feed.primary)
-    held = (bronze.withColumn("vintage", F.trunc(utc_day(F.col("file_modified_at")), "month"))
-            .groupBy(*GRAIN, "vintage").agg(newest.alias("value")))
-    before = F.lag("value").over(Window.partitionBy(*GRAIN).orderBy("vintage"))
+    held = (by_month(bronze).withColumn("vintage", F.trunc(utc_day(F.col("file_modified_at")), "month"))
+            .groupBy(*MONTH_GRAIN, "vintage").agg(newest.alias("value")))
+    before = F.lag("value").over(Window.partitionBy(*MONTH_GRAIN).orderBy("vintage"))
     changes = held.select("vintage", F.year("fecha").cast("bigint").alias("anio"), before.isNull().cast("bigint").alias("new"),
                           (F.col("value") - F.coalesce(before, F.lit(0).cast("decimal(28,9)"))).alias("change"))
     monthly = changes.groupBy("anio", "vintage").agg(F.sum("change").alias("change"), F.sum("new").alias("new"))

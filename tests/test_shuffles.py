@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from caudal.feeds import GAS, OIL
-from caudal.operators import silver
+from caudal.operators import silver, vintages
 
 
 def _bronze(spark, feed, rows):
@@ -35,3 +35,11 @@ def test_newest_deliveries_merge_in_one_shuffle(spark):
     merged = silver.latest_unified(oil, gas)
     assert merged.columns == steps.columns and _shuffles(merged) == 1
     assert Counter(map(tuple, merged.collect())) == Counter(map(tuple, steps.collect()))
+
+
+def test_vintages_shuffle_each_delivered_row_once(spark):
+    known = vintages.annual_by_vintage(_bronze(spark, OIL, OIL_ROWS), OIL)
+    plan = known._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "campo" in line]
+    assert sorted((str(r.vintage), r.oil, r.grains) for r in known.collect()) == [
+        ("2024-02-01", 8, 3), ("2024-03-01", 8, 3), ("2024-04-01", 14, 4)]
