@@ -153,23 +153,18 @@ def robust_outlier_months(monthly_oil: DataFrame, min_months: int = 12,
 
 
 def operator_takeovers(unified: DataFrame) -> DataFrame:
-    """Months in which a new operator appears on a field while an earlier one leaves."""
-    fm = (calendar_keys(unified).where(F.col("campo").isNotNull() & F.col("operador").isNotNull())
-          .select("campo", month_index(F.col("anio"), F.col("mes")).alias("m"), "operador")
-          .distinct())
-    months = fm.select("campo", "m").distinct()
-    months = months.withColumn("prev_m", F.lag("m").over(Window.partitionBy("campo").orderBy("m")))
-    months = months.where(F.col("prev_m").isNotNull())
-    prev_ops = months.join(fm.withColumnRenamed("m", "prev_m"), ["campo", "prev_m"])
-    cur_keys = ["campo", "m", "operador"]
-    new_ops = months.join(fm, ["campo", "m"]).join(prev_ops.select(*cur_keys), cur_keys, "left_anti")
-    gone = prev_ops.join(fm, cur_keys, "left_anti").select("campo", "m").distinct()
-    prev_count = prev_ops.groupBy("campo", "m").agg(F.count("*").alias("previous_operators"))
-    out = new_ops.join(gone, ["campo", "m"], "left_semi").join(prev_count, ["campo", "m"])
-    return out.select("campo", F.floor(F.col("m") / 12).cast("bigint").alias("anio"),
-                      (F.col("m") % 12 + 1).cast("bigint").alias("mes"),
-                      F.col("operador").alias("new_operator"),
-                      F.col("previous_operators").cast("bigint"))
+    """Months in which a new operator appears on a field while an earlier one leaves.
+
+    A field's operators of one month are a short list, which is compared with the list of
+    the field's previous reported month. Repeats are dropped before a field's rows meet in one task.
+    """
+    reported = (calendar_keys(unified).where(F.col("campo").isNotNull() & F.col("operador").isNotNull())
+                .select("campo", "anio", "mes", "operador").distinct())
+    months = reported.repartition("campo").groupBy("campo", "anio", "mes").agg(F.collect_list("operador").alias("now"))
+    before = F.lag("now").over(Window.partitionBy("campo").orderBy("anio", "mes"))
+    changed = months.withColumn("before", before).where(F.size(F.array_except("before", "now")) > 0)
+    return changed.select("campo", "anio", "mes", F.explode(F.array_except("now", "before")).alias("new_operator"),
+                          F.size("before").cast("bigint").alias("previous_operators"))
 
 
 def share_by_year(annual: DataFrame, key: str) -> DataFrame:

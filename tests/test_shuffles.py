@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from caudal.feeds import GAS, OIL
-from caudal.operators import silver, vintages
+from caudal.operators import analytics, silver, vintages
 
 
 def _bronze(spark, feed, rows):
@@ -43,3 +43,12 @@ def test_vintages_shuffle_each_delivered_row_once(spark):
     assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "campo" in line]
     assert sorted((str(r.vintage), r.oil, r.grains) for r in known.collect()) == [
         ("2024-02-01", 8, 3), ("2024-03-01", 8, 3), ("2024-04-01", 14, 4)]
+
+
+def test_takeovers_compare_lists_without_joins(spark):
+    rows = [("2024-01-01", "F", "A"), ("2024-01-09", "F", "B"), ("2024-03-01", "F", "B"), ("2024-03-01", "F", "C"),
+            ("2024-03-02", "F", "D"), ("2024-04-01", "F", "B"), ("2024-05-01", "F", "B"), ("2024-05-01", "F", "A"), ("2024-05-01", None, "A")]
+    unified = spark.createDataFrame(rows, "d string, campo string, operador string").withColumn("fecha", F.col("d").cast("date"))
+    found = analytics.operator_takeovers(unified)
+    assert sorted(map(tuple, found.collect())) == [("F", 2024, 3, "C", 2), ("F", 2024, 3, "D", 2)]
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
