@@ -69,8 +69,7 @@ def append_delivery(spark: SparkSession, wh: Warehouse, feed: Feed, raw: DataFra
 
 def monthly_figures(spark: SparkSession, wh: Warehouse, months: list[date] | None = None) -> DataFrame:
     """The monthly summary of stored bronze, newest delivery of each grain; of `months` only, if given."""
-    oil, gas = (silver.silver_feed(silver.latest_delivery(read_bronze(spark, wh, f, months=months), f), f) for f in FEEDS.values())
-    return gold.monthly_from_partials(gold.daily_partials(silver.unify_feeds(oil, gas)))
+    return gold.monthly_figures(silver.latest_unified(*(read_bronze(spark, wh, f, months=months) for f in FEEDS.values())))
 
 
 def write_months(monthly: DataFrame, path: str) -> None:

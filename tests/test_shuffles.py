@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from caudal.feeds import GAS, OIL
-from caudal.operators import analytics, silver, vintages
+from caudal.operators import analytics, gold, silver, vintages
 
 
 def _bronze(spark, feed, rows):
@@ -52,3 +52,10 @@ def test_takeovers_compare_lists_without_joins(spark):
     found = analytics.operator_takeovers(unified)
     assert sorted(map(tuple, found.collect())) == [("F", 2024, 3, "C", 2), ("F", 2024, 3, "D", 2)]
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_monthly_figures_are_not_sorted_as_a_whole(spark):
+    merged = silver.latest_unified(_bronze(spark, OIL, OIL_ROWS), _bronze(spark, GAS, GAS_ROWS))
+    assert _shuffles(gold.monthly_figures(merged)) == 2
+    assert gold.monthly_summary(merged).collect() == sorted(gold.monthly_figures(merged).collect(), key=lambda r: (
+        r.anio, r.mes, r.cuenca or "", r.ubicacion, r.operador))
