@@ -74,7 +74,7 @@ def publish_monthly(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Rebuild silver, the unified table and the monthly summary from the newest load of every file."""
     rows = {f.domain: bronze.newest_loads(read_bronze(spark, wh, f)) for f in (OIL, GAS)}
     unified = rebuild_unified(spark, wh, rows)["unified"]
-    monthly = rebuild_table(gold.monthly_from_partials(gold.daily_partials(unified)), wh.path("monthly"))
+    monthly = rebuild_table(gold.monthly_figures(unified), wh.path("monthly"))
     return gold.ordered_summary(monthly, gold.MONTHLY_KEYS)
 
 
