@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caudal.llm.hashing import GOLDEN, mix
-from caudal.llm.storage import working_folder
+from caudal.llm.storage import short_lived_shuffles, working_folder
 from caudal.operators.graph import connected_components
 
 WORDS = 5
@@ -198,7 +198,7 @@ def text_key(text):
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """(node, class) of every distinct text that has a near duplicate; `node` is its `text_key`."""
-    with working_folder(docs.sparkSession, "near-duplicates") as folder:
+    with working_folder(docs.sparkSession, "near-duplicates") as folder, short_lived_shuffles(docs.sparkSession):
         return _classes(docs, folder)
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from caudal.llm.hashing import mix
 from caudal.llm.near_duplicates import text_key
-from caudal.llm.storage import working_folder
+from caudal.llm.storage import short_lived_shuffles, working_folder
 
 SPAN = 200     # bytes of a string that counts as repeated
 TRIGGER = 64   # bytes of a trigger
@@ -154,7 +154,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """(node, runs): per text with repeats, the first and last start of repeated strings."""
-    with working_folder(docs.sparkSession, "repeated-text") as folder:
+    with working_folder(docs.sparkSession, "repeated-text") as folder, short_lived_shuffles(docs.sparkSession):
         return _runs(docs, folder).checkpoint()
 
 
@@ -183,7 +183,9 @@ def _runs(docs: DataFrame, folder: str) -> DataFrame:
      .mapInArrow(_starts, "node binary, start int, copies int, string bigint")
      .write.parquet(f"{folder}/starts"))
     starts = spark.read.parquet(f"{folder}/starts")
-    repeated = starts.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1")
+    (starts.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string")
+     .write.parquet(f"{folder}/repeated"))
+    repeated = spark.read.parquet(f"{folder}/repeated")
     single = (starts.where("copies = 1").join(repeated, "string", "left_semi")
               .select("node", F.col("start").alias("lo"), F.col("start").alias("hi")))
     return (whole.unionByName(single).groupBy("node")
