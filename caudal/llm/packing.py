@@ -14,61 +14,125 @@ not. An empty table gives no pieces.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import chain, count, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 WINDOW = 2048
 END_ID = 1
 MAX_OPEN = 512
-CACHED_WORDS = 400_000
+CHUNK = 1 << 23  # bytes of text that are encoded together
+CACHED_PARTS = 500_000
 TOKENIZER = "byte_bpe_50k.json"
 
 
+def _take(values: np.ndarray, ends: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs `picks` of `values` one after another, and where each ends; run i ends at `ends[i]`."""
+    sizes = np.diff(ends, prepend=0)[picks]
+    to = np.cumsum(sizes)
+    return values[np.arange(sizes.sum()) + np.repeat(ends[picks] - to, sizes)], to
+
+
 class WordTokenizer:
-    """Ids of whole texts, encoding each space-separated word once.
+    """Ids of whole texts by a byte-level tokenizer, encoding each distinct part of a word once.
 
     The tokenizer never joins text across a single space that stands beside a visible
-    character, so texts are split there; texts with other runs of white space are encoded whole.
+    character, nor a letter with a punctuation mark after it, so texts are cut there. Texts
+    with other runs of white space or with added tokens are encoded whole. Parts of letters
+    alone are one unit of the tokenizer: its model encodes them without a search for units.
     """
 
-    _unsafe = re.compile(r"\s (?!\S)")
+    _cut = "\x1f"
+    _whole = r"[\s\x0b\x1c-\x1f\x{85}\pZ] ([\s\x0b\x1c-\x1f\x{85}\pZ]|$)|\x1f"
+    _letters = "A-Za-zÀ-ÖØ-öø-ɏ"
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, list[int]] = {}
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def ids(self, texts: list[str]) -> Iterator[np.ndarray]:
-        for i in range(0, len(texts), 256):
-            part = texts[i:i + 256]
-            words = [None if self._unsafe.search(t) or t[:1] == " " else t.replace(" ", "\n\n ").split("\n\n")
-                     if "\n\n" not in t else None for t in part]
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-            known = self.known
-            new = list({w for ws in words if ws for w in ws if w not in known})
-            known.update(zip(new, self._encode(new)))
-            for text, ws in zip(part, words):
-                out: list[int] = []
-                if ws is None:
-                    out = self._encode([text])[0]
-                else:
-                    for w in ws:
-                        out += known[w]
-                out.append(END_ID)
-                yield np.array(out, "<u4")
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.model = Tokenizer(self.tokenizer.model)
+        self.model.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        # the model has visible bytes as they are and the others as characters from 256 on
+        visible = np.isin(np.arange(256), [*range(33, 127), *range(161, 173), *range(174, 256)])
+        self.chars = np.where(visible, np.arange(256), 255 + np.cumsum(~visible)).astype("<u4")
+        self.chars[10] = 10
+        self.known: dict[str, int] = {}
+        self.known_ids = self._encode(pa.array([], pa.string()))
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts one after another, and where those of each text end."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), "<u4"), np.cumsum([len(ids) for ids in found], dtype=np.int64)
+
+    def _encode_letters(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for letters with one space before them or none."""
+        if len(self.known) > CACHED_PARTS:
+            self.known, self.known_ids = {}, self._encode(parts[:0])
+        texts = parts.to_pylist()
+        new = np.fromiter(map(self.known.get, texts, repeat(-1)), np.int64) < 0
+        if new.any():
+            fresh = parts.filter(pa.array(new))
+            self.known.update(zip(fresh.to_pylist(), count(len(self.known))))
+            lines = pc.binary_join(pa.ListArray.from_arrays([0, len(fresh)], fresh), "\n")[0].as_buffer()
+            text = self.chars[np.frombuffer(lines, np.uint8)].tobytes().decode("utf-32-le")
+            ids = np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.cumsum(pc.binary_length(fresh).to_numpy(), dtype=np.int64)
+            stops = np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1
+            old, old_stops = self.known_ids
+            self.known_ids = np.concatenate([old, ids]), np.concatenate([old_stops, stops + len(old)])
+        return _take(*self.known_ids, np.fromiter(map(self.known.__getitem__, texts), np.int64))
+
+    def _encode_parts(self, texts: pa.Array, encode: Callable) -> tuple[np.ndarray, np.ndarray]:
+        """The same for texts cut at `_cut`; `encode` gets each distinct part once."""
+        cut = pc.split_pattern(texts, self._cut)
+        parts = cut.flatten().dictionary_encode()
+        ids, to = _take(*encode(parts.dictionary), parts.indices.to_numpy())
+        return ids, np.append(0, to)[np.cumsum(pc.list_value_length(cut).to_numpy(), dtype=np.int64)]
+
+    def _either(self, texts: pa.Array, first: pa.Array, one: Callable, other: Callable) -> tuple[np.ndarray, np.ndarray]:
+        """The same with `one` where `first` holds and `other` elsewhere."""
+        (a, a_ends), (b, b_ends) = one(texts.filter(first)), other(texts.filter(pc.invert(first)))
+        place = np.argsort(~first.to_numpy(zero_copy_only=False), kind="stable")
+        return _take(np.concatenate([a, b]), np.concatenate([a_ends, b_ends + len(a)]), np.argsort(place))
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        marked = pc.replace_substring_regex(words, rf"([{self._letters}])([!-/:-@\[-`{{-~])", rf"\1{self._cut}\2")
+        return self._encode_parts(marked, lambda parts: self._either(
+            parts, pc.match_substring_regex(parts, f"^ ?[{self._letters}]+$"), self._encode_letters, self._encode))
+
+    def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text and the closing one."""
+        texts, row = pc.fill_null(texts, ""), 0
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+        while row < len(texts):
+            to = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + CHUNK)))
+            part, row = texts[row:to], to
+            whole = pc.match_substring_regex(part, self._whole)
+            for token in self.added:
+                whole = pc.or_(whole, pc.match_substring(part, token))
+            ids, stops = self._either(part, whole, self._encode, lambda rest: self._encode_parts(
+                pc.replace_substring(rest, " ", f"{self._cut} "), self._encode_words))
+            for a, b in zip(np.append(0, stops), stops):
+                yield np.append(ids[a:b], np.uint32(END_ID))
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker, which keeps the parts that it knows."""
+    return WordTokenizer(path)
 
 
 class Packer:
@@ -135,7 +199,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Pieces of `docs(doc_id, text)` and their place in a sequence of at most WINDOW ids."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packer = WordTokenizer(tokenizer_path), Packer()
+        tokenizer, packer = _tokenizer(tokenizer_path), Packer()
         base, sequences, names = TaskContext.get().partitionId() << 40, 0, {}
 
         def closed() -> pa.RecordBatch:
@@ -154,8 +218,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
         count = 0
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.ids(texts)):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.ids(batch.column("text"))):
                 names[count] = (doc_id, len(ids))
                 packer.add(count, ids)
                 count += 1

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,6 +131,16 @@ def test_packing_places_every_id_once(spark):
     assert max(fill.values()) <= packing.WINDOW and sum(v < packing.WINDOW for v in fill.values()) <= 1
 
 
+def test_parts_of_words_are_tokenised_once():
+    tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
+    texts = ["A word, a word.\nThe word's (word) end", " word  word;\u00a0 word\x1fword", "word<|endoftext|>word! \u00e9t\u00e9? x\u0301y",
+             "tabs\t word   word\n\n word ", "", None]
+    for _ in range(2):
+        whole = tokenizer.tokenizer.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)
+        assert [ids.tolist() for ids in tokenizer.ids(pa.array(texts))] == [[*e.ids, packing.END_ID] for e in whole]
+    assert {"A", " word", " a"} <= set(tokenizer.known) and not {" word,", " word."} & set(tokenizer.known)
+
+
 def test_toxicity_learns_disguised_and_inflected_words(spark):
     # invented words stand for insults
     rows = [(i, " ".join(_words(30, i)) + (f" zorgly{'abcdefgh'[i % 8]}" if i % 2 else ""), i % 2) for i in range(200)]
