@@ -25,10 +25,12 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +68,7 @@ class PieceLattice:
         self.raw = [b"" if special(i) else model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
         for b, i in self.bytes.items():
             self.raw[i] = bytes([b])
+        self.raw = pa.array(self.raw, pa.binary())
         crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
         self.words = re.compile("(?s).+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.longest = max(map(len, self.ids))
@@ -190,8 +193,14 @@ class PieceLattice:
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of a segmentation."""
-        raw = b"".join(map(self.raw.__getitem__, np.asarray(ids, np.int32).tolist()))
-        return raw.decode("utf-8", "replace")[1:]
+        raw = self.raw.take(pa.array(np.asarray(ids, np.int32)))
+        return pc.binary_join(pa.ListArray.from_arrays([0, len(raw)], raw), b"")[0].as_py().decode("utf-8", "replace")[1:]
+
+
+@lru_cache(maxsize=1)
+def _lattice(path: str, best: int, counts: tuple[int, ...]) -> PieceLattice:
+    """One lattice for all tasks of a worker, which keeps the words that it knows."""
+    return PieceLattice(path, best, counts)
 
 
 def count_pieces(docs: DataFrame, model_path: str) -> list[int]:
@@ -227,10 +236,10 @@ def count_pieces(docs: DataFrame, model_path: str) -> list[int]:
 
 def encode_documents(docs: DataFrame, model_path: str, best: int = BEST) -> DataFrame:
     """(doc_id, rank, score, ids, round_trip) of the best segmentations of `docs(doc_id, text)`."""
-    counts = count_pieces(docs, model_path)
+    counts = tuple(count_pieces(docs, model_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = PieceLattice(model_path, best, counts)
+        lattice = _lattice(model_path, best, counts)
         for whole in batches:
             for begin in range(0, len(whole), 500):
                 batch = whole.slice(begin, 500)

@@ -291,3 +291,13 @@ def test_perspectives_match_a_plain_rendering(spark):
     rows = chat.render_perspectives(spark.createDataFrame(turns + turns[:3], schema)).collect()
     assert {(r.conv_id, r.perspective, r.part): (r.text, [tuple(s) for s in r.learn]) for r in rows} == expected
     assert len(rows) == len(expected) and chat.render_perspectives(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_tasks_of_a_worker_share_one_lattice():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)
+    counts = tuple(range(pieces.PieceLattice(path).model.get_piece_size()))
+    first = pieces._lattice(path, 2, counts)
+    text = "words ▁ of\n one  text é \U0001f600"
+    assert all(first.decode(ids) == text for _, ids in first.encode(text)) and first.decode([]) == ""
+    again = pieces._lattice(path, 2, tuple(list(counts)))
+    assert again is first and again.first
