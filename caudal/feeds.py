@@ -74,9 +74,9 @@ UNIFIED_MEASURES = ["petroleo_mbd", "liquidos_mbd", "condensado_mbd",
 UNIFIED_TOTALS = ["produccion_liquidos_total_mbd", "produccion_gas_total_mmpcd"]
 UNIFIED_COLUMNS = GRAIN + UNIFIED_MEASURES + UNIFIED_TOTALS
 
-# Rows of one grain key, on one side, from which the stored merge salts the key
-# (about one shuffle partition of rows).
-HOT_KEY_ROWS = 1_000_000
+# Rows of one grain key, on one side, from which the stored merge salts the key;
+# with fewer rows, each may carry the list of all.
+HOT_KEY_ROWS = 10_000
 
 # Manifest claim statuses that a new run takes again.
 RETRYABLE_STATUSES = ("failed", "rejected", "processed_with_errors")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caudal.feeds import DIMENSIONS, FEEDS, GRAIN, UNIFIED_COLUMNS, UNIFIED_MEASURES, Feed
@@ -43,6 +43,39 @@ def _merge(oil: DataFrame, gas: DataFrame, keys: list[str]) -> DataFrame:
     return derive_totals(joined).select(*UNIFIED_COLUMNS)
 
 
+YEAR = "_year"
+
+
+def by_year(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows dealt to tasks by year and by `keys` but the field; the year is added as `_year`.
+
+    Groupings with `_year` and these keys need no further shuffle. A field's rows of one year
+    stay side by side, so the shuffle takes about half the room of one by every key.
+    """
+    return df.withColumn(YEAR, F.trunc("fecha", "year")).repartition(
+        YEAR, *[k for k in keys if k not in ("fecha", "campo")])
+
+
+def _merge_in_years(oil: DataFrame, gas: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of `_merge`, with all rows of a year, basin, location and operator in one task.
+
+    Every row gets the list of its key's gas rows. An oil row pairs with each of them, and gas
+    rows without an oil row stay, so a key must not have more rows than a task can hold. A row
+    with a NULL key part is a group of its own. Rows come sorted by field, operator and date.
+    """
+    rows = None
+    for side, df in (("_oil", oil), ("_gas", gas)):
+        part = df.select(*keys, F.struct(*[c for c in df.columns if c not in keys]).alias(side))
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    alone = F.when(~_complete_keys(keys), F.monotonically_increasing_id())
+    same_key = Window.partitionBy(*sorted(keys, key=["campo", "operador", "fecha", *keys].index), YEAR, "_alone")
+    known = by_year(rows.withColumn("_alone", alone), keys).select(
+        *keys, "_oil", "_gas", F.count("_oil").over(same_key).alias("_n"), F.collect_list("_gas").over(same_key).alias("_all"))
+    partners = F.when(F.col("_oil").isNotNull(), F.col("_all")).otherwise(F.array("_gas"))
+    pairs = known.where("_oil is not null or _n = 0").select(*keys, "_oil", F.explode_outer(partners).alias("_gas"))
+    return derive_totals(pairs.select(*keys, "_oil.*", "_gas.*")).select(*UNIFIED_COLUMNS)
+
+
 def hot_keys(oil: DataFrame, gas: DataFrame, keys: list[str], min_rows: int,
              expected_sample_rows: int = 100) -> DataFrame:
     """Complete keys with at least `min_rows` rows on either side, with both exact counts.
@@ -84,9 +117,10 @@ def unify_feeds(oil: DataFrame, gas: DataFrame, keys: list[str] = GRAIN,
     are fact tables, so the join is pinned to sort-merge: each side is
     shuffled once by the keys and nothing is broadcast on a file-size guess.
 
-    With `hot_key_rows`, keys holding at least that many rows on one side
-    are taken out of the sort-merge join, whose full outer form cannot be
-    split by adaptive execution. Each such key gets a grid with one row per
+    With `hot_key_rows`, the rows are merged within years, which shuffles less
+    and leaves the rows of one summary figure together. Keys holding at least
+    that many rows on one side are taken out of that merge, which gathers a
+    key's rows in one task. Each such key gets a grid with one row per
     `hot_key_rows` oil rows and one column per `hot_key_rows` gas rows. An
     oil row belongs to one grid row and is copied to all its columns, a gas
     row the other way round: every pair meets in exactly one cell, and a cell
@@ -100,7 +134,7 @@ def unify_feeds(oil: DataFrame, gas: DataFrame, keys: list[str] = GRAIN,
     shared_root(oil.sparkSession)  # checkpoint folder for the hot-key list
     hot_list = hot_keys(oil, gas, keys, hot_key_rows).checkpoint()
     if hot_list.limit(1).count() == 0:
-        return _merge(oil, gas, keys)
+        return _merge_in_years(oil, gas, keys)
     hot = F.broadcast(hot_list)
     oil_cols, gas_cols = ([c for c in df.columns if c not in keys] for df in (oil, gas))
     parts = {side: F.ceil(F.col(side) / hot_key_rows).cast("int") for side in ("n_oil", "n_gas")}
@@ -119,7 +153,7 @@ def unify_feeds(oil: DataFrame, gas: DataFrame, keys: list[str] = GRAIN,
     pairs = cells(oil, oil_cols, "n_oil", "n_gas", 17).join(
         cells(gas, gas_cols, "n_gas", "n_oil", 19), [*keys, "_n_oil", "_n_gas"], "inner").drop("_n_oil", "_n_gas")
     hot_rows = pairs.unionByName(lone(oil, "n_gas")).unionByName(lone(gas, "n_oil"))
-    return (_merge(oil.join(hot, keys, "left_anti"), gas.join(hot, keys, "left_anti"), keys)
+    return (_merge_in_years(oil.join(hot, keys, "left_anti"), gas.join(hot, keys, "left_anti"), keys)
             .unionByName(derive_totals(hot_rows).select(*UNIFIED_COLUMNS)))
 
 

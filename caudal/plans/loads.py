@@ -75,7 +75,7 @@ def _append_lines(wh: Warehouse, feed: Feed, lines: DataFrame, claimed: DataFram
                   keep_rejects: bool, added: list[str]) -> None:
     """Append typed lines to bronze and, with `keep_rejects`, the lines that typing drops to the quarantine."""
     files = broadcast_if_small(claimed.select("source_filename", "file_modified_at"))
-    write_by_date(bronze.bronze_rows(lines, files, feed, run_id, now, added), wh.path(f"{feed.domain}_bronze"))
+    write_by_date(bronze.bronze_rows(lines, files, feed, run_id, now, added), wh.path(f"{feed.domain}_bronze"), in_periods=True)
     if keep_rejects:
         rejected = bronze.quarantine_rows(bronze.restrict_to_claimed(lines, files), feed)
         rejected.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(wh.path("quarantine"))

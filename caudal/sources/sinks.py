@@ -43,8 +43,9 @@ def write_by_date(df: DataFrame, path: str, mode: str = "append", unit: str = "y
     """Store rows in one folder per `unit` of `fecha`, clustered by field and operator inside it.
 
     The rows are shuffled by period first, so that a folder gets few files; a period that holds
-    a large share of the rows is split over several tasks. `in_periods` tells that the rows come
-    straight from a table in such folders: they are near each other already and need no shuffle.
+    a large share of the rows is split over several tasks. `in_periods` tells that rows of one period
+    are near each other already, as in landed files and in tables of such folders: each task then
+    writes one file per period that it holds, without a shuffle.
     """
     rows = df.withColumn(PERIOD, F.trunc("fecha", unit))
     ((rows if in_periods else rows.hint("rebalance", PERIOD))
