@@ -67,7 +67,7 @@ def landing_delivery_receipt(spark: SparkSession, data: str) -> DataFrame:
 def fill_bronze(spark: SparkSession, wh: Warehouse, feed: Feed, raw: DataFrame, run_id: str, now: datetime) -> None:
     """Start a warehouse from lines that are already known: every typed one goes to bronze."""
     typed = bronze.typed_rows(raw, feed).withColumn("file_modified_at", F.lit(None).cast("timestamp"))
-    write_by_date(bronze.stamp_lineage(typed, run_id, now).select(*feed.bronze_columns), wh.path(f"{feed.domain}_bronze"))
+    write_by_date(bronze.stamp_lineage(typed, run_id, now).select(*feed.bronze_columns), wh.path(f"{feed.domain}_bronze"), in_periods=True)
 
 
 def publish_monthly(spark: SparkSession, wh: Warehouse) -> DataFrame:

@@ -1,11 +1,14 @@
 """Reports that deal the rows of both feeds to tasks once, with the rows that this must give."""
 
 from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from caudal.feeds import GAS, GRAIN, OIL
 from caudal.operators import analytics, gold, quality, silver, vintages
+from caudal.plans.landing import fill_bronze
+from caudal.plans.warehouse import Warehouse
 from caudal.sources.sinks import read_by_date, write_by_date
 
 
@@ -94,3 +97,13 @@ def test_annual_summary_adds_up_stored_months(spark):
     merged = silver.latest_unified(_bronze(spark, OIL, OIL_ROWS), _bronze(spark, GAS, GAS_ROWS))
     annual = gold.annual_from_monthly(gold.monthly_figures(merged))
     assert Counter(map(tuple, annual.collect())) == Counter(map(tuple, gold.annual_summary(merged).collect()))
+
+
+def test_known_lines_fill_bronze_without_a_shuffle(spark, tmp_path):
+    # made-up lines of one year in two tasks, each of which writes its own file
+    lines = spark.range(0, 20, 1, 2).select(F.lit("2024-01-01").alias("fecha"), *[F.lit("N").alias(c) for c in GRAIN[1:]],
+                                            *[F.col("id").cast("string").alias(m) for m in OIL.measures], F.lit("a").alias("source_filename"))
+    wh = Warehouse(str(tmp_path))
+    fill_bronze(spark, wh, OIL, lines, "r", datetime(2025, 1, 1))
+    assert read_by_date(spark, wh.path("oil_bronze")).count() == 20
+    assert len(list(tmp_path.glob("bronze/oil_production/periodo=*/*.parquet"))) == 2
